@@ -55,8 +55,12 @@ def current_entries(log: DataFrame, columns: list[str] | None = None,
     only a handful of versions.
     """
     payload = [c for c in (log.columns if columns is None else columns) if c not in ENTRY_KEY]
+    # Tie-break columns come in one fixed order (the backup columns first),
+    # so every report resolves a tie to the same version.
+    tie_break = ([c for c in STATE_COLUMNS if c in payload]
+                 + [c for c in log.columns if c in payload and c not in STATE_COLUMNS])
     order = _order_fields()
-    aggs = [F.max(F.struct(*order, *[F.col(c) for c in payload])).alias("_latest")]
+    aggs = [F.max(F.struct(*order, *[F.col(c) for c in tie_break])).alias("_latest")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
     if with_changes:

@@ -162,7 +162,7 @@ def read_scripts(spark, target: str) -> DataFrame:
     """Read script files back: ``(server_name, run, script)``, the script
     being the file content without its final line break."""
     files = (spark.read.schema("value string, server_name string, run string")
-             .option("wholetext", True).text(target))
+             .text(target, wholetext=True))
     text = F.col("value")
     trimmed = F.when(F.endswith(text, F.lit(CRLF)), F.expr("left(value, length(value) - 2)")).otherwise(text)
     return files.select("server_name", "run", trimmed.alias("script"))

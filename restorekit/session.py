@@ -31,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "restorekit",
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

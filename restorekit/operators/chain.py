@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from restorekit.functions.backup import DIFF, FULL
+from restorekit.functions.backup import DIFF, FULL, backup_type_order
 from restorekit.operators.entries import DATABASE_KEY, with_database_key
 
 BLOCK_BITS = 20
@@ -100,7 +100,10 @@ def chain_rows(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> DataFra
 
 def restore_chain(classified: DataFrame) -> DataFrame:
     """The restore chain of every database, numbered by ``step``."""
-    return chain_rows(classified).select(*CHAIN_COLUMNS)
+    rows = chain_rows(classified)
+    if "backup_type_order" not in rows.columns:
+        rows = rows.withColumn("backup_type_order", backup_type_order("backup_type"))
+    return rows.select(*CHAIN_COLUMNS)
 
 
 def last_full(classified: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 
 def _with_block(df: DataFrame) -> DataFrame:
-    return df.withColumn(_BLOCK, F.shiftright(F.col("id"), BLOCK_BITS))
+    # Never NULL, so joins on the block infer no extra filter and every
+    # branch reading the same input stays identical (its shuffle is reused).
+    return df.withColumn(_BLOCK, F.coalesce(F.shiftright(F.col("id"), BLOCK_BITS), F.lit(0)))
 
 
 def _is_full():

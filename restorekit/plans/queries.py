@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from restorekit.functions.common import ntz
 from restorekit.functions.paths import BACKUP_DIR, ERROR_LOG
-from restorekit.operators import audit, chain, entries, locations, reports, retention, scripts
+from restorekit.operators import audit, chain, entries, gaps, locations, presence, reports, retention, scripts
 from restorekit.sources.command_log import ingest_command_log as _ingest
 from restorekit.sources.tables import read_table
 
@@ -209,6 +209,26 @@ def copy_only_chain_differences(spark: SparkSession, tables_dir: str) -> DataFra
     return audit.copy_only_chain_differences(on, off)
 
 
+def log_chain_gap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chain steps with evidence that the log chain before them is broken."""
+    log = _log(spark, tables_dir)
+    backup = entries.backup_entries(log)
+    classified = entries.classify_backups(entries.completed_from_entries(backup))
+    commands = scripts.restore_commands(chain.chain_rows(classified))
+    return gaps.log_chain_gaps(commands, backup)
+
+
+def expected_script_files_present(spark: SparkSession, tables_dir: str, root: str = SHARE_ROOT,
+                                  run_at: dt.datetime = REPORT_TIME) -> DataFrame:
+    """Per server and backup day, whether a restore script of that day is on
+    the share."""
+    servers = read_table(spark, tables_dir, "servers")
+    normalized = locations.normalized_script_paths(_templates(spark, tables_dir, BACKUP_DIR))
+    located = locations.locate_script_outputs(normalized, servers, run_at)
+    completed = entries.completed_backups(_log(spark, tables_dir))
+    return presence.expected_script_files_present(completed, located, servers, _files(spark, tables_dir), root)
+
+
 def unclassified_backups(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = _classified(spark, tables_dir)
     return audit.unclassified_backups(classified, chain.chain_rows(classified))

@@ -156,12 +156,32 @@ def restore_chain_as_of(classified: DataFrame, snapshots: DataFrame) -> DataFram
     """The chain of each database as it stood at each requested point.
 
     Each distinct ``(server_name, as_of)`` request sees that server's
-    completed backups with ``end_time <= as_of``; the chain rule then runs
-    with ``as_of`` as part of the database key.  Requests are a small
-    dimension, so the planner broadcasts them when their size allows.
+    completed backups with ``end_time <= as_of``.  Only full and differential
+    backups decide a request's ``f`` and ``m``, so only those rows are paired
+    with requests.  Each database's requests (a short list: one per request
+    on its server) are then attached to its rows as an array, joined on
+    ``(database, block)``, and each row keeps the requests whose chain it is
+    in; no row is paired with requests it does not belong to.
     """
+    keyed = _with_block(_keyed(classified))
     requests = snapshots.select("server_name", "as_of").distinct()
-    visible = (_keyed(classified).join(requests, "server_name")
-               .where(F.col("end_time") <= F.col("as_of")))
-    keys = ["server_name", "as_of", "database_key"]
-    return chain_rows(visible, keys)
+    per_request = (keyed.where(_is_full_or_diff())
+                   .join(requests, "server_name")
+                   .where(F.col("end_time") <= F.col("as_of"))
+                   .groupBy(*DATABASE_KEY, "as_of")
+                   .agg(F.max(F.when(_is_full(), F.col("id"))).alias("full_id"),
+                        F.max("id").alias("boundary_id"))
+                   .where(F.col("full_id").isNotNull()))
+    per_database = (per_request.groupBy(*DATABASE_KEY)
+                    .agg(F.collect_list(F.struct("as_of", "full_id", "boundary_id")).alias("_requests")))
+    blocks = keyed.select(*DATABASE_KEY, _BLOCK).distinct().join(per_database, DATABASE_KEY)
+    matched = keyed.join(blocks, [*DATABASE_KEY, _BLOCK]).withColumn(
+        "_request", F.explode(F.filter(
+            "_requests",
+            lambda r: (F.col("end_time") <= r["as_of"])
+            & ((F.col("id") == r["full_id"]) | (F.col("id") >= r["boundary_id"])))))
+    rows = matched.select(*[c for c in keyed.columns if c != _BLOCK],
+                          F.col("_request.as_of").alias("as_of"),
+                          F.col("_request.full_id").alias("full_id"),
+                          F.col("_request.boundary_id").alias("boundary_id"))
+    return number_rows(rows, ["server_name", "as_of", "database_key"])

@@ -98,9 +98,8 @@ def completed_from_entries(entries: DataFrame) -> DataFrame:
 def classify_backups(backups: DataFrame, include_copy_only: bool = True) -> DataFrame:
     """Add ``backup_type`` (Full, Diff, Log or NULL) and ``backup_type_order``
     from the folder named in each command."""
-    return (backups
-            .withColumn("backup_type", backup_type("command", include_copy_only))
-            .withColumn("backup_type_order", backup_type_order("backup_type")))
+    kind = backup_type("command", include_copy_only)
+    return backups.withColumns({"backup_type": kind, "backup_type_order": backup_type_order(kind)})
 
 
 def locate_backup_files(backups: DataFrame) -> DataFrame:

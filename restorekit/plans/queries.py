@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from restorekit.functions.common import ntz
 from restorekit.functions.paths import BACKUP_DIR, ERROR_LOG
 from restorekit.operators import audit, chain, entries, gaps, locations, presence, reports, retention, scripts
+from restorekit.session import checkpoint_root
 from restorekit.sources.command_log import ingest_command_log as _ingest
 from restorekit.sources.tables import read_table
 
@@ -28,12 +29,25 @@ def _log(spark, tables_dir):
     return read_table(spark, tables_dir, "command_log")
 
 
-def _classified(spark, tables_dir, include_copy_only=True):
-    return entries.classify_backups(entries.completed_backups(_log(spark, tables_dir)), include_copy_only)
+def _materialized(spark, df):
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate feeds several branches of a plan (the chain
+    reads its classified backups three times): the log is deduplicated
+    once, and a lost executor recovers from the written rows instead of
+    recomputing the dedupe from the scan.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint()
+
+
+def _classified(spark, tables_dir, include_copy_only=True, shared=False):
+    classified = entries.classify_backups(entries.completed_backups(_log(spark, tables_dir)), include_copy_only)
+    return _materialized(spark, classified) if shared else classified
 
 
 def _chain_rows(spark, tables_dir, include_copy_only=True):
-    return chain.chain_rows(_classified(spark, tables_dir, include_copy_only))
+    return chain.chain_rows(_classified(spark, tables_dir, include_copy_only, shared=True))
 
 
 def _commands(spark, tables_dir):
@@ -85,7 +99,7 @@ def log_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tail_backups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chain.tail_backups(_classified(spark, tables_dir))
+    return chain.tail_backups(_classified(spark, tables_dir, shared=True))
 
 
 def restore_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +118,7 @@ def restore_chain_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restore_chain_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chain of each database at each requested restore point."""
     snapshots = read_table(spark, tables_dir, "snapshots")
-    rows = chain.restore_chain_as_of(_classified(spark, tables_dir), snapshots)
+    rows = chain.restore_chain_as_of(_classified(spark, tables_dir, shared=True), snapshots)
     return rows.select("server_name", "as_of", "database_key", "step", "id", "backup_type")
 
 
@@ -143,7 +157,7 @@ def database_restore_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _commands_as_of(spark, tables_dir):
     snapshots = read_table(spark, tables_dir, "snapshots")
-    rows = chain.restore_chain_as_of(_classified(spark, tables_dir), snapshots)
+    rows = chain.restore_chain_as_of(_classified(spark, tables_dir, shared=True), snapshots)
     return scripts.restore_commands(rows)
 
 
@@ -166,7 +180,7 @@ def restore_scripts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _audit(spark, tables_dir):
     log = _log(spark, tables_dir)
-    backup = entries.backup_entries(log)
+    backup = _materialized(spark, entries.backup_entries(log))
     classified = entries.classify_backups(entries.completed_from_entries(backup))
     commands = scripts.restore_commands(chain.chain_rows(classified))
     return backup, commands, audit.audit_restore_chains(backup, commands)
@@ -203,7 +217,7 @@ def chain_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def copy_only_chain_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    done = entries.completed_backups(_log(spark, tables_dir))
+    done = _materialized(spark, entries.completed_backups(_log(spark, tables_dir)))
     on = chain.chain_rows(entries.classify_backups(done, True))
     off = chain.chain_rows(entries.classify_backups(done, False))
     return audit.copy_only_chain_differences(on, off)
@@ -212,7 +226,7 @@ def copy_only_chain_differences(spark: SparkSession, tables_dir: str) -> DataFra
 def log_chain_gap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chain steps with evidence that the log chain before them is broken."""
     log = _log(spark, tables_dir)
-    backup = entries.backup_entries(log)
+    backup = _materialized(spark, entries.backup_entries(log))
     classified = entries.classify_backups(entries.completed_from_entries(backup))
     commands = scripts.restore_commands(chain.chain_rows(classified))
     return gaps.log_chain_gaps(commands, backup)
@@ -230,7 +244,7 @@ def expected_script_files_present(spark: SparkSession, tables_dir: str, root: st
 
 
 def unclassified_backups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    classified = _classified(spark, tables_dir)
+    classified = _classified(spark, tables_dir, shared=True)
     return audit.unclassified_backups(classified, chain.chain_rows(classified))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restorekit.functions.common import ntz
 from restorekit.operators import chain, entries, scripts
-from restorekit.session import work_dir
+from restorekit.session import checkpoint_root, work_dir
 from restorekit.sources.tables import read_table
 
 RUN_LABEL_FORMAT = "%Y%m%d_%H%M%S"
@@ -29,7 +29,8 @@ def refresh_restore_scripts(spark: SparkSession, tables_dir: str, target: str |
     run = generated_at.strftime(RUN_LABEL_FORMAT)
     log = read_table(spark, tables_dir, "command_log")
     servers = read_table(spark, tables_dir, "servers")
-    classified = entries.classify_backups(entries.completed_backups(log))
+    checkpoint_root(spark)
+    classified = entries.classify_backups(entries.completed_backups(log)).checkpoint()
     commands = scripts.restore_commands(chain.chain_rows(classified))
     keys = servers.select("server_name").unionByName(commands.select("server_name")).distinct()
     documents = scripts.scripts(commands, scripts.script_targets(servers, keys), ntz(generated_at))

@@ -5,8 +5,10 @@ import os
 
 import pytest
 
+from restorekit.operators import chain, entries, scripts
 from restorekit.plans import queries
 from restorekit.plans.reference_sql import all_reference_sql
+from restorekit.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -23,14 +25,19 @@ def test_no_python_in_plan(spark, data_dir, name):
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
+def _commands(spark, data_dir):
+    log = read_table(spark, os.path.join(data_dir, "sf0.001"), "command_log")
+    return scripts.restore_commands(chain.chain_rows(entries.classify_backups(entries.completed_backups(log))))
+
+
 def test_log_scan_reads_only_needed_columns(spark, data_dir):
-    plan = _plan(queries.restore_commands(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(_commands(spark, data_dir))
     read = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "schema_name" not in read and "extended_info" not in read and "error_message" not in read
 
 
 def test_dedupe_shuffle_is_computed_once(spark, data_dir):
-    df = queries.restore_commands(spark, os.path.join(data_dir, "sf0.001"))
+    df = _commands(spark, data_dir)
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final

@@ -50,8 +50,9 @@ def _chain_rows(spark, tables_dir, include_copy_only=True):
     return chain.chain_rows(_classified(spark, tables_dir, include_copy_only, shared=True))
 
 
-def _commands(spark, tables_dir):
-    return scripts.restore_commands(_chain_rows(spark, tables_dir))
+def _commands(spark, tables_dir, shared=False):
+    commands = scripts.restore_commands(_chain_rows(spark, tables_dir))
+    return _materialized(spark, commands) if shared else commands
 
 
 # --- entries and classification -------------------------------------------
@@ -139,14 +140,14 @@ def _server_targets(spark, tables_dir, commands):
 def restore_script_lines(spark: SparkSession, tables_dir: str,
                          generated_at: dt.datetime = REPORT_TIME) -> DataFrame:
     """Each server's restore script as numbered lines."""
-    commands = _commands(spark, tables_dir)
+    commands = _commands(spark, tables_dir, shared=True)
     return scripts.script_lines(commands, _server_targets(spark, tables_dir, commands), ntz(generated_at))
 
 
 def restore_scripts(spark: SparkSession, tables_dir: str,
                     generated_at: dt.datetime = REPORT_TIME) -> DataFrame:
     """One restore script document per server."""
-    commands = _commands(spark, tables_dir)
+    commands = _commands(spark, tables_dir, shared=True)
     return scripts.scripts(commands, _server_targets(spark, tables_dir, commands), ntz(generated_at))
 
 
@@ -171,7 +172,8 @@ def restore_scripts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     servers = read_table(spark, tables_dir, "servers")
     requests = read_table(spark, tables_dir, "snapshots").select("server_name", "as_of").distinct()
     targets = scripts.script_targets(servers, requests)
-    return scripts.scripts(_commands_as_of(spark, tables_dir), targets, F.col("as_of"),
+    commands = _materialized(spark, _commands_as_of(spark, tables_dir))
+    return scripts.scripts(commands, targets, F.col("as_of"),
                            script_keys=["server_name", "as_of"]).select(
         "server_name", "as_of", "line_count", "script")
 
@@ -182,7 +184,7 @@ def _audit(spark, tables_dir):
     log = _log(spark, tables_dir)
     backup = _materialized(spark, entries.backup_entries(log))
     classified = entries.classify_backups(entries.completed_from_entries(backup))
-    commands = scripts.restore_commands(chain.chain_rows(classified))
+    commands = _materialized(spark, scripts.restore_commands(chain.chain_rows(classified)))
     return backup, commands, audit.audit_restore_chains(backup, commands)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from restorekit.functions.backup import is_backup_command
 from restorekit.functions.common import ntz
 from restorekit.operators import chain as chain_ops
 from restorekit.operators import scripts as script_ops
@@ -67,18 +68,24 @@ class ChainStreamLayout:
         return f"{table}/batch_id={batch_id}"
 
 
-def _new_completed(batch: DataFrame, include_copy_only: bool) -> DataFrame:
-    entries = current_entries(batch, STATE_COLUMNS)
-    done = with_database_key(completed_from_entries(entries))
+def _classified_states(rows: DataFrame, include_copy_only: bool) -> DataFrame:
+    """Completed, classified entry states among log rows (any versions)."""
+    done = with_database_key(completed_from_entries(current_entries(rows, STATE_COLUMNS)))
     return classify_backups(done, include_copy_only).select(*STATE_FIELDS)
 
 
-def fold_state(state: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """``state(state ∪ new)``: keep each entry's latest version, then the
-    rows that can still matter for a chain."""
-    rows = new_rows if state is None else state.select(*STATE_FIELDS).unionByName(new_rows)
-    latest = current_entries(rows, STATE_FIELDS)
-    return chain_ops.chain_state(latest).select(*STATE_FIELDS)
+def fold_state(state: DataFrame | None, batch: DataFrame, include_copy_only: bool = True) -> DataFrame:
+    """``state(state ∪ batch)``.
+
+    The stored rows (completed entry states, with their export time) and the
+    batch's raw log rows are deduplicated together, so an entry takes its
+    newest version whichever side it comes from; then only rows that can
+    still matter for a chain are kept.
+    """
+    rows = batch.select(*STATE_COLUMNS)
+    if state is not None:
+        rows = state.select(*STATE_COLUMNS).unionByName(rows)
+    return chain_ops.chain_state(_classified_states(rows, include_copy_only)).select(*STATE_FIELDS)
 
 
 def _read_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -108,15 +115,17 @@ class ChainMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        new_rows = _new_completed(conform_command_log(batch), self.include_copy_only)
+        batch = conform_command_log(batch)
         previous_state = self._previous(self.layout.state, STATE_SCHEMA, batch_id)
         state_path = self.layout.version(self.layout.state, batch_id)
-        _write_version(fold_state(previous_state, new_rows), state_path)
+        _write_version(fold_state(previous_state, batch, self.include_copy_only), state_path)
         if not self.maintain_chains:
             return
         state = _read_version(spark, state_path, STATE_SCHEMA)
 
-        changed = new_rows.select(*DATABASE_KEY).distinct()
+        # Every database with a backup row in the batch may have a new chain.
+        touched = batch.where(is_backup_command() & F.col("database_name").isNotNull())
+        changed = with_database_key(touched).select(*DATABASE_KEY).distinct()
         fresh = chain_ops.chain_rows(state.join(changed, DATABASE_KEY, "left_semi"))
         fresh = fresh.select(*STATE_FIELDS, "step")
         previous_chain = self._previous(self.layout.chains, CHAIN_SCHEMA, batch_id)
@@ -127,7 +136,7 @@ class ChainMaintainer:
 
         if self.write_scripts:
             self._rewrite_scripts(_read_version(spark, chain_path, CHAIN_SCHEMA),
-                                  new_rows.select("server_name").distinct())
+                                  changed.select("server_name").distinct())
 
     def _rewrite_scripts(self, chains: DataFrame, servers_changed: DataFrame) -> None:
         commands = script_ops.restore_commands(chains.join(servers_changed, "server_name", "left_semi"))

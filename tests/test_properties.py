@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings, strategies as st
 
 from restorekit.operators import chain, entries
-from restorekit.streaming.chain_stream import STATE_FIELDS, fold_state
+from restorekit.streaming.chain_stream import fold_state
 from tests.conftest import history_rows, log_frame
 
 TOKENS = ["F", "D", "L", "Fc", "Lc", "U", "X", "F!", "L?", "D~"]
@@ -66,15 +66,11 @@ def test_state_fold_law(spark, history, cut, rnd):
     rnd.shuffle(rows)
     first, second = rows[:cut], rows[cut:]
 
-    def completed(part):
-        done = entries.with_database_key(entries.completed_backups(log_frame(spark, part), extra=("error_number", "exported_at")))
-        return entries.classify_backups(done).select(*STATE_FIELDS)
-
     def as_set(df):
         return sorted(tuple(r) for r in df.select("server_name", "id").collect())
 
-    whole = fold_state(None, completed(rows))
-    folded = fold_state(fold_state(None, completed(first)), completed(second))
+    whole = fold_state(None, log_frame(spark, rows))
+    folded = fold_state(fold_state(None, log_frame(spark, first)), log_frame(spark, second))
     assert as_set(folded) == as_set(whole)
     classified = entries.classify_backups(entries.completed_backups(log_frame(spark, rows)))
     from_state = sorted((r.id, r.step) for r in chain.restore_chain(folded).collect())

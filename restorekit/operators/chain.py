@@ -91,6 +91,25 @@ def number_rows(df: DataFrame, keys: list[str], out: str = "step") -> DataFrame:
             .drop("_offset", _BLOCK))
 
 
+def previous_marked_id(df: DataFrame, keys: list[str], marked: str, out: str = "prev_id") -> DataFrame:
+    """Add ``out``: the highest id below each row's id, within its group,
+    among rows whose boolean column ``marked`` is true (NULL when none).
+
+    A running maximum within each id block, seeded by the maximum of the
+    group's earlier blocks (a small per-block table), so no group is
+    gathered into one task.
+    """
+    blocked = df if _BLOCK in df.columns else _with_block(df)
+    marked_id = F.when(F.col(marked), F.col("id"))
+    per_block = blocked.groupBy(*keys, _BLOCK).agg(F.max(marked_id).alias("_block_max"))
+    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    seeds = per_block.select(*keys, _BLOCK, F.max("_block_max").over(earlier).alias("_seed"))
+    before = Window.partitionBy(*keys, _BLOCK).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    return (blocked.join(seeds, [*keys, _BLOCK])
+            .withColumn(out, F.coalesce(F.max(marked_id).over(before), F.col("_seed")))
+            .drop(_BLOCK, "_seed"))
+
+
 def chain_rows(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> DataFrame:
     """Chain rows with all input columns plus ``step``, ``full_id`` and
     ``boundary_id``."""

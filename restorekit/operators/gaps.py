@@ -11,18 +11,17 @@ previous one ended, and a gap much longer than the database's usual
 interval between chain steps.
 
 Scale notes.  Finding the previous chain step of every row uses the same
-id blocks as chain selection: a running maximum within each block, seeded
-by the maximum of the earlier blocks (a small per-block table), so no
-database is gathered into one task.
+id blocks as chain selection (:func:`restorekit.operators.chain.previous_marked_id`),
+so no database is gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restorekit.functions.common import hours_between
-from restorekit.operators.chain import BLOCK_BITS
+from restorekit.operators.chain import previous_marked_id
 from restorekit.operators.entries import DATABASE_KEY
 
 # A gap counts as long when it exceeds this many times the database's median
@@ -37,16 +36,7 @@ _LOG_TARGET = r"(?i)^\s*BACKUP\s+LOG\s+\[((?:[^\]]|\]\])*)\]"
 def _previous_chain_id(items: DataFrame) -> DataFrame:
     """Add ``prev_chain_id``: the highest chain id below each row's id within
     its database (``is_chain`` marks chain rows)."""
-    blk = F.coalesce(F.shiftright(F.col("id"), BLOCK_BITS), F.lit(0))
-    items = items.withColumn("_blk", blk)
-    chain_id = F.when(F.col("is_chain"), F.col("id"))
-    per_block = items.groupBy(*DATABASE_KEY, "_blk").agg(F.max(chain_id).alias("_block_max"))
-    earlier = Window.partitionBy(*DATABASE_KEY).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = per_block.select(*DATABASE_KEY, "_blk", F.max("_block_max").over(earlier).alias("_seed"))
-    before = Window.partitionBy(*DATABASE_KEY, "_blk").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    return (items.join(seeds, [*DATABASE_KEY, "_blk"])
-            .withColumn("prev_chain_id", F.coalesce(F.max(chain_id).over(before), F.col("_seed")))
-            .drop("_blk", "_seed"))
+    return previous_marked_id(items, DATABASE_KEY, "is_chain", "prev_chain_id")
 
 
 def _suspect_entries(entries: DataFrame) -> DataFrame:
@@ -110,3 +100,26 @@ def log_chain_gaps(commands: DataFrame, entries: DataFrame) -> DataFrame:
     doubtful = ((F.col("unfinished_attempts") + F.col("unknown_attempts") + F.col("unnamed_logs") > 0)
                 | F.col("cut_command") | F.col("out_of_order") | F.col("long_gap"))
     return out.withColumn("suspect", doubtful)
+
+
+def log_backup_intervals(classified: DataFrame) -> DataFrame:
+    """Per database with completed log backups: how many, the longest and
+    the typical (median) time from the end of one log backup to the start
+    of the next, and when the last one ended.  The longest gap is the worst
+    data loss a restore from these backups could have meant.
+
+    The median uses ``percentile_approx`` so a database's memory stays
+    bounded however long its history: it is exact up to 10,000 log backups
+    and within 1/10,000 of the rank beyond.
+    """
+    logs = classified.where(F.col("backup_type") == "Log").select(
+        *DATABASE_KEY, "id", "start_time", "end_time", F.lit(True).alias("_log"))
+    located = previous_marked_id(logs, DATABASE_KEY, "_log")
+    previous = logs.select(*DATABASE_KEY, F.col("id").alias("prev_id"), F.col("end_time").alias("_prev_end"))
+    gaps = (located.join(previous, [*DATABASE_KEY, "prev_id"], "left")
+            .withColumn("_gap", hours_between("_prev_end", "start_time")))
+    return gaps.groupBy(*DATABASE_KEY).agg(
+        F.count(F.lit(1)).alias("log_backups"),
+        F.max("_gap").alias("max_gap_hours"),
+        F.percentile_approx("_gap", 0.5).alias("typical_gap_hours"),
+        F.max("end_time").alias("last_log_end"))

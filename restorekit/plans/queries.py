@@ -234,6 +234,11 @@ def log_chain_gap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.log_chain_gaps(commands, backup)
 
 
+def log_backup_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per database, the spacing of its completed log backups."""
+    return gaps.log_backup_intervals(entries.with_database_key(_classified(spark, tables_dir)))
+
+
 def expected_script_files_present(spark: SparkSession, tables_dir: str, root: str = SHARE_ROOT,
                                   run_at: dt.datetime = REPORT_TIME) -> DataFrame:
     """Per server and backup day, whether a restore script of that day is on

@@ -3,8 +3,6 @@ paths."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,6 +96,3 @@ def share_parts(path, root: str) -> dict[str, Column]:
         "second_segment": F.get(segments, 1),
     }
 
-
-def quote_regex(text: str) -> str:
-    return re.escape(text)

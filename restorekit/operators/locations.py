@@ -83,11 +83,11 @@ def normalized_script_paths(templates: DataFrame) -> DataFrame:
 def locate_script_outputs(normalized: DataFrame, servers: DataFrame, run_at) -> DataFrame:
     """Add ``path``: the normalised template with its tokens filled for a
     run starting at ``run_at`` (a ``datetime``)."""
-    facts = servers.select("server_name", F.col("server_name").alias("_srvr"), "error_log_dir")
+    facts = servers.select("server_name", "error_log_dir")
     return (normalized.join(facts, "server_name", "left")
             .withColumn("path", expand_tokens("path_template", F.col("server_name"), "error_log_dir",
                                               run_at.strftime("%Y%m%d"), run_at.strftime("%H%M%S")))
-            .drop("_srvr", "error_log_dir"))
+            .drop("error_log_dir"))
 
 
 def unresolved_script_locations(templates: DataFrame) -> DataFrame:

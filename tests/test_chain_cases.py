@@ -91,3 +91,30 @@ def test_bounds_reports_agree_with_chain(spark):
     assert diff == {"a": 3}
     assert bound == {"a": 3, "b": 10}
     assert tail == [4, 11]
+
+
+def test_as_of_chains(spark):
+    import datetime as dt
+
+    rows = history_rows("L F L D L F L", database="a") + history_rows("F L", database="b", first_id=20)
+    classified = entries.classify_backups(entries.completed_backups(log_frame(spark, rows)))
+    base = dt.datetime(2024, 1, 1)
+    # history_rows starts row i at base + i hours and ends it 5 minutes later.
+    points = [base, base + dt.timedelta(hours=1, minutes=5), base + dt.timedelta(hours=4),
+              base + dt.timedelta(hours=4), base + dt.timedelta(days=3)]
+    snapshots = spark.createDataFrame([("srv0", p) for p in points] + [("srv9", base)],
+                                      "server_name string, as_of timestamp_ntz")
+    got = {}
+    for r in chain.restore_chain_as_of(classified, snapshots).collect():
+        got.setdefault((r.as_of, r.database_key), []).append((r.step, r.id))
+    got = {k: [i for _, i in sorted(v)] for k, v in got.items()}
+    assert got == {
+        (points[1], "a"): [2],
+        (points[2], "a"): [2, 4],
+        (points[4], "a"): [6, 7],
+        (points[1], "b"): [20, 21],         # its log ends exactly at the request time
+        (points[2], "b"): [20, 21],
+        (points[4], "b"): [20, 21],
+    }
+    current = {(r.database_key, r.id) for r in chain.restore_chain(classified).collect()}
+    assert {(k[1], i) for k, ids in got.items() if k[0] == points[4] for i in ids} == current

@@ -62,11 +62,13 @@ def upsert_entries(spark: SparkSession, batch: DataFrame, table: str) -> None:
 
 def start_log_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                      format: str = "parquet", columns: list[str] | None = None,
-                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     server_name: str | None = None, available_now: bool = True,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream export files from ``source`` into the fleet log ``table``.
 
     Exports are read with a declared schema (the library's or, with
-    ``columns``, the original column names).  Progress is kept in
+    ``columns``, the original column names); ``server_name`` labels a
+    single-server export that has no such column.  Progress is kept in
     ``checkpoint``; restarting resumes where the last committed batch ended.
     """
     reader = spark.readStream.format(format)
@@ -75,7 +77,7 @@ def start_log_ingest(spark: SparkSession, source: str, table: str, checkpoint: s
     if format == "csv":
         reader = reader.option("header", "true")
     schema = export_schema(columns) if columns else COMMAND_LOG
-    stream = conform_command_log(reader.schema(schema).load(source))
+    stream = conform_command_log(reader.schema(schema).load(source), server_name)
     writer = (stream.writeStream.foreachBatch(lambda df, _batch_id: upsert_entries(spark, df, table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -180,11 +180,14 @@ def restore_scripts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- audits ---------------------------------------------------------------
 
-def _audit(spark, tables_dir):
+def _audit(spark, tables_dir, shared_commands=False):
     log = _log(spark, tables_dir)
-    backup = _materialized(spark, entries.backup_entries(log))
+    # The audits never read export or start times once entries are resolved.
+    backup = _materialized(spark, entries.backup_entries(log).drop("exported_at", "start_time"))
     classified = entries.classify_backups(entries.completed_from_entries(backup))
-    commands = _materialized(spark, scripts.restore_commands(chain.chain_rows(classified)))
+    commands = scripts.restore_commands(chain.chain_rows(classified))
+    if shared_commands:
+        commands = _materialized(spark, commands)
     return backup, commands, audit.audit_restore_chains(backup, commands)
 
 
@@ -194,13 +197,13 @@ def audit_restore_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restore_point_lag(spark: SparkSession, tables_dir: str, now: dt.datetime = REPORT_TIME) -> DataFrame:
-    _, commands, audited = _audit(spark, tables_dir)
+    _, commands, audited = _audit(spark, tables_dir, shared_commands=True)
     return audit.restore_point_lag(audited, audit.chain_summary(commands), now)
 
 
 def server_restore_readiness(spark: SparkSession, tables_dir: str,
                              now: dt.datetime = REPORT_TIME) -> DataFrame:
-    _, commands, audited = _audit(spark, tables_dir)
+    _, commands, audited = _audit(spark, tables_dir, shared_commands=True)
     lag = audit.restore_point_lag(audited, audit.chain_summary(commands), now)
     return audit.server_restore_readiness(audited, lag)
 

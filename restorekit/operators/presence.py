@@ -46,3 +46,25 @@ def expected_script_files_present(completed: DataFrame, located_steps: DataFrame
             .select("server_name", "day", "completed_backups",
                     F.coalesce(F.col("script_files"), F.lit(0)).cast("long").alias("script_files"))
             .withColumn("present", F.col("script_files") > 0))
+
+
+def unscheduled_backup_databases(completed: DataFrame, jobs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Databases with completed backups on a server that has no enabled
+    backup job step: nothing will extend their chains.
+
+    ``steps`` are backup job steps (with ``job_id`` and ``server_name``);
+    ``jobs`` carries ``enabled``.  Per database: its completed backups, the
+    end of the last one, and how many backup steps (all disabled) its
+    server has.
+    """
+    per_server = (steps.join(jobs.select("job_id", "server_name", "enabled"), ["job_id", "server_name"])
+                  .groupBy("server_name")
+                  .agg(F.count(F.lit(1)).alias("backup_steps"),
+                       F.count(F.when(F.col("enabled"), F.lit(1))).alias("_enabled")))
+    databases = (completed.withColumn("database_key", F.lower("database_name"))
+                 .groupBy("server_name", "database_key")
+                 .agg(F.count(F.lit(1)).alias("completed_backups"), F.max("end_time").alias("last_backup_end")))
+    return (databases.join(per_server, "server_name", "left")
+            .where(F.coalesce(F.col("_enabled"), F.lit(0)) == 0)
+            .select("server_name", "database_key", "completed_backups", "last_backup_end",
+                    F.coalesce(F.col("backup_steps"), F.lit(0)).alias("backup_steps")))

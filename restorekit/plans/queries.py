@@ -237,6 +237,13 @@ def log_chain_gap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.log_chain_gaps(commands, backup)
 
 
+def unscheduled_backup_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Databases whose server has no enabled backup job step."""
+    completed = entries.completed_backups(_log(spark, tables_dir))
+    return presence.unscheduled_backup_databases(completed, read_table(spark, tables_dir, "jobs"),
+                                                 _steps(spark, tables_dir))
+
+
 def log_backup_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per database, the spacing of its completed log backups."""
     return gaps.log_backup_intervals(entries.with_database_key(_classified(spark, tables_dir)))

@@ -86,3 +86,17 @@ def test_script_presence(spark):
            for r in presence.expected_script_files_present(completed, located, servers, files, root).collect()}
     assert got == {("srv0", "2024-01-01"): (1, 1, True), ("srv0", "2024-01-02"): (1, 0, False),
                    ("srv1", "2024-01-01"): (1, 1, True)}
+
+
+def test_unscheduled_backup_databases(spark):
+    completed = spark.createDataFrame(
+        [("srv0", "A", dt.datetime(2024, 1, 1)), ("srv0", "a", dt.datetime(2024, 1, 2)),
+         ("srv1", "b", dt.datetime(2024, 1, 3)), ("srv2", "c", dt.datetime(2024, 1, 4))],
+        "server_name string, database_name string, end_time timestamp_ntz")
+    jobs = spark.createDataFrame([("J0", "srv0", False), ("J1", "srv1", True)],
+                                 "job_id string, server_name string, enabled boolean")
+    steps = spark.createDataFrame([("J0", "srv0", 1), ("J1", "srv1", 1)],
+                                  "job_id string, server_name string, step_id int")
+    got = {(r.server_name, r.database_key): (r.completed_backups, r.backup_steps)
+           for r in presence.unscheduled_backup_databases(completed, jobs, steps).collect()}
+    assert got == {("srv0", "a"): (2, 1), ("srv2", "c"): (1, 0)}

@@ -113,14 +113,16 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids array<int>")
 
 
-def check_round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
+def check_round_trip(documents: DataFrame, ranks_path: str, with_ids: bool = False) -> DataFrame:
     """Encode every row of ``documents`` (doc_id, text), decode the ids, and digest both.
 
     Rows are treated as by ``encode_documents``. Returns doc_id, n_tokens,
     ids_sha256 (of the decimal ids joined by commas) and decoded_sha256 (of the
-    decoded bytes), without sending the ids themselves anywhere.
+    decoded bytes), and the ids themselves if asked for.
     """
 
+    width = 5 if with_ids else 4
+
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(ranks_path)
         for batch in batches:
@@ -128,8 +130,8 @@ def check_round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encoder.encode(text or "")
                 rows.append((doc_id, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
-                             hashlib.sha256(encoder.decode(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                             hashlib.sha256(encoder.decode(ids)).hexdigest(), ids)[:width])
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][:width])
 
-    return documents.select("doc_id", "text").mapInPandas(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return documents.select("doc_id", "text").mapInPandas(digest, schema + ", ids array<int>" * with_ids)

@@ -74,6 +74,18 @@ class WindowSearch:
                 end += shift
 
 
+def _in_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """item_id, text and block of every item with a text, and the number of blocks."""
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
+    return items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))), blocks
+
+
+def _block(items: DataFrame, block: int) -> list[tuple[str | None, str]]:
+    """One block of items; its size is bounded however many there are."""
+    return [(row.item_id, row.text) for row in items.where(F.col("block") == block).collect()]
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                        block_bytes: int = 8 << 20) -> DataFrame:
     """Mark what every row of ``documents`` (doc_id, text) shares with ``benchmark`` (item_id, text).
@@ -91,15 +103,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     Returns doc_id, n_words, hits (word places, ascending) and items (sorted as strings).
     """
     checkpoint_root(documents.sparkSession)
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
+    items, blocks = _in_blocks(benchmark, block_bytes)
     schema = "doc_id long, text string, n_words long, hits array<int>, items array<string>"
     found = documents.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
                              F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
 
     def searched(rows: DataFrame, block: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        texts = [tuple(row) for row in part.collect()]  # one block, bounded by block_bytes
+        texts = _block(items, block)
 
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             search = WindowSearch(texts, window)
@@ -122,3 +132,24 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     for block in range(blocks):
         found = searched(found if block == 0 else found.checkpoint(), block)
     return found.select("doc_id", "n_words", "hits", "items")
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
+                      block_bytes: int = 8 << 20) -> DataFrame:
+    """``documents`` without the rows in which any window of ``benchmark`` occurs; all columns stay as they are."""
+    checkpoint_root(documents.sparkSession)
+    items, blocks = _in_blocks(benchmark, block_bytes)
+
+    def clean(rows: DataFrame, block: int) -> DataFrame:
+        texts = _block(items, block)
+
+        def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            search = WindowSearch(texts, window)
+            for batch in batches:
+                yield batch[[next(search.find(words_of(text)), None) is None for text in batch["text"]]]
+
+        return rows.mapInPandas(keep, rows.schema)
+
+    for block in range(blocks):
+        documents = clean(documents if block == 0 else documents.checkpoint(), block)
+    return documents

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from restorekit.llm.bpe import check_round_trip
 from restorekit.llm.chat import format_conversations, summarize_formatted
 from restorekit.llm.decontamination import find_contamination
+from restorekit.llm.near_duplicates import near_duplicates
 from restorekit.llm.neighbours import nearest_neighbours
 from restorekit.llm.quality import score_quality
 from restorekit.llm.secrets import find_secrets
@@ -81,6 +82,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    groups = near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to a new folder under the shared one, and read each back."""
     target = work_dir(spark, "token-ids")

@@ -249,3 +249,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     return documents.select("doc_id", "text").mapInPandas(
         score, "doc_id long, score double, passages array<struct<start: int, end: int, value: double>>")
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """``documents`` without the rows whose text scores ``threshold`` or more; all columns stay as they are."""
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        values = WordValues(model.units, model.other)
+        for batch in batches:
+            yield batch[[model.score(model.evidence(*model.scan(text, values))) < threshold for text in batch["text"]]]
+
+    return documents.mapInPandas(keep, documents.schema)

@@ -1,15 +1,15 @@
 """Group documents that share most of their five-word shingles.
 
 One hash function orders the shingles of all documents. A document retains the
-lowest few in each of ``RANGES`` ranges of hash values, and inverted lists over
-them bring documents together. The lowest hashes of two documents' union
+lowest hash in each of ``RANGES`` ranges, and inverted lists over the retained
+values bring documents together. The lowest hashes of two documents' union
 estimate their similarity and filter the pairs; whole shingle sets decide.
 
 Groups are found without looking at all pairs of a list. First every document
 of a list meets only the list's first one, which joins most copies of a text.
 Then documents outside the largest group of a list meet the rest of it, so
-that no link between groups is missed. Documents of 75 % similarity share no
-list with a chance of about one in 10^8, or 10^5 for sets of three or four.
+that no link between groups is missed. Documents of exactly 75 % similarity
+share no list about once in 10^5 times, more similar ones far less often.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from restorekit.session import checkpoint_root
 
 WORDS = 5
-RANGES = 48
-RETAINED = 4
+RANGES = 64
+#: Sets of up to so many shingles are compared wherever they share one.
+SMALL_SET = 20
 SKETCH = 128
 #: The estimate from ``SKETCH`` values is this far below the truth about once in 10^10 times.
 ESTIMATE_MARGIN = 0.25
@@ -35,6 +36,9 @@ ESTIMATE_MARGIN = 0.25
 _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F], np.uint64)
 _MIX, _HALF = np.uint64(0xFF51AFD7ED558CCD), np.uint64(32)
+_RANGE_BITS = np.uint64(64 - 6)
+#: Twice, all ranges but one are dealt into groups of three. The generator's numbers are the same everywhere.
+_TRIPLES = np.concatenate([np.random.RandomState(seed).permutation(RANGES)[:63].reshape(21, 3) for seed in (1, 2)])
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -57,11 +61,21 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def list_keys(values: np.ndarray) -> list[int]:
-    """One key for each range that holds shingles: a hash of the lowest few in it."""
-    edges = np.searchsorted((values >> _HALF) * np.uint64(RANGES) >> _HALF, np.arange(RANGES + 1)).tolist()
-    raw = values.tobytes()
-    return [xxhash.xxh3_64_intdigest(raw[8 * a:8 * min(b, a + RETAINED)]) - (1 << 63)
-            for a, b in zip(edges, edges[1:], strict=False) if b > a]
+    """The inverted lists that a set of shingle hashes belongs to.
+
+    Each range retains its lowest value, or the next one if it has none, and
+    every list stands for the values that three ranges retain. Two documents
+    that share little but a passage seldom agree on three. Small sets, where
+    chance weighs more, are also listed under each of their values.
+    """
+    if not len(values):
+        return []
+    at = np.searchsorted(values, np.arange(RANGES, dtype=np.uint64) << _RANGE_BITS) % len(values)
+    triples = values[at][_TRIPLES] * _WEIGHTS[:3]
+    keys = triples.sum(axis=1, dtype=np.uint64) * _MIX
+    if len(values) <= SMALL_SET:
+        keys = np.concatenate([keys, values])
+    return np.unique(keys).view(np.int64).tolist()
 
 
 def _summaries(documents: DataFrame) -> DataFrame:
@@ -146,21 +160,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _crossing_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of one list but of different components, each pair once.
+def _crossing_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one list but of different components, each pair once, if their sizes allow the similarity.
 
     The largest component of a list never meets itself, so a list full of
     copies costs no more than its other documents times its length.
     """
     placed = (lists.join(components, "doc_id", "left")
-              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+              .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
     largest = (placed.groupBy("key", "component").count().groupBy("key")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-               .where("n > 1").select("key", "largest"))
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                    F.count("*").alias("components"))
+               .where("components > 1").select("key", "largest"))
     mixed = placed.join(largest, "key").checkpoint()
-    outside = mixed.where("component != largest").select("key", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    met = mixed.select("key", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), "largest")
+    outside = mixed.where("component != largest").select(
+        "key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
+    met = mixed.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"), "largest")
     return (outside.join(met, "key").where("of_a != of_b and (of_b = largest or a < b)")
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -180,8 +197,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     # Equal sets are linked at once, and one document stands for each.
     classes = (summaries.where("n_shingles > 0").groupBy("digest")
-               .agg(F.min("doc_id").alias("doc_id"), F.min_by("keys", "doc_id").alias("keys")))
-    keyed = classes.select("doc_id", F.explode("keys").alias("key"))
+               .agg(F.min("doc_id").alias("doc_id"), F.min_by("keys", "doc_id").alias("keys"), F.min("n_shingles").alias("n")))
+    keyed = classes.select("doc_id", "n", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
     lists = keyed.join(shared.select("key", "first"), "key").checkpoint()
 
@@ -190,7 +207,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     links = _linked(lists.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(),
                     sets, percent)
     components = connected_components(links)
-    more = _linked(_crossing_pairs(lists, components), sets, percent)
+    more = _linked(_crossing_pairs(lists, components, percent), sets, percent)
     if not more.isEmpty():
         components = connected_components(more.union(components.select(F.col("component"), F.col("doc_id"))))
 

@@ -27,7 +27,7 @@ def directory_argument(command="command") -> tuple[Column, Column]:
     """``(backup_dir, dir_status)`` read from a backup step's command.
 
     ``explicit`` with the text when a quoted directory is given; ``default``
-    with NULL when the argument is ``NULL`` or an empty string; ``missing``
+    when the argument is ``NULL`` (with NULL) or an empty text; ``missing``
     when there is no such argument.  A comma list yields its first entry.
     """
     text = col(command)
@@ -38,7 +38,7 @@ def directory_argument(command="command") -> tuple[Column, Column]:
     status = (F.when(~found, F.lit("missing"))
               .when(explicit, F.lit("explicit"))
               .otherwise(F.lit("default")))
-    return F.when(explicit, quoted), status
+    return F.when(found & ~is_null_word, quoted), status
 
 
 def folder_template(folder) -> Column:

@@ -60,7 +60,8 @@ def _suspect_entries(entries: DataFrame) -> DataFrame:
 
 def log_chain_gaps(commands: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per chain step after the first, with what lies between it and
-    the previous step and whether the step is doubtful.
+    the previous step and whether the step is doubtful.  A differential
+    needs no log before it, so only steps to a later backup can be.
 
     ``commands`` are restore-command rows of the chain (with ``file_char``,
     ``start_time``, ``end_time``); ``entries`` are backup entry states of
@@ -87,7 +88,8 @@ def log_chain_gaps(commands: DataFrame, entries: DataFrame) -> DataFrame:
                    [*DATABASE_KEY, "prev_id"])
              .withColumn("gap_hours", hours_between("prev_end", "start_time")))
 
-    typical = steps.groupBy(*DATABASE_KEY).agg(F.percentile_approx("gap_hours", 0.5).alias("typical_gap_hours"))
+    needs_log = ~F.col("backup_type").eqNullSafe("Diff")
+    typical = steps.where(needs_log).groupBy(*DATABASE_KEY).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap_hours)").alias("typical_gap_hours"))
     counts = ["failed_attempts", "unfinished_attempts", "unknown_attempts", "unnamed_logs"]
     out = (steps.join(between, [*DATABASE_KEY, "prev_id"], "left")
            .join(typical, DATABASE_KEY, "left")
@@ -95,11 +97,11 @@ def log_chain_gaps(commands: DataFrame, entries: DataFrame) -> DataFrame:
                    *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts],
                    (F.col("file_char") == 0).alias("cut_command"),
                    F.coalesce(F.col("start_time") < F.col("prev_end"), F.lit(False)).alias("out_of_order"),
-                   F.coalesce((F.col("gap_hours") > F.col("typical_gap_hours") * LONG_GAP_FACTOR)
+                   F.coalesce(needs_log & (F.col("gap_hours") > F.col("typical_gap_hours") * LONG_GAP_FACTOR)
                               & (F.col("gap_hours") > LONG_GAP_MIN_HOURS), F.lit(False)).alias("long_gap")))
     doubtful = ((F.col("unfinished_attempts") + F.col("unknown_attempts") + F.col("unnamed_logs") > 0)
                 | F.col("cut_command") | F.col("out_of_order") | F.col("long_gap"))
-    return out.withColumn("suspect", doubtful)
+    return out.withColumn("suspect", needs_log & doubtful)
 
 
 def log_backup_intervals(classified: DataFrame) -> DataFrame:
@@ -108,9 +110,8 @@ def log_backup_intervals(classified: DataFrame) -> DataFrame:
     of the next, and when the last one ended.  The longest gap is the worst
     data loss a restore from these backups could have meant.
 
-    The median uses ``percentile_approx`` so a database's memory stays
-    bounded however long its history: it is exact up to 10,000 log backups
-    and within 1/10,000 of the rank beyond.
+    The median is exact; it is taken over counted gap values, so a schedule's
+    usual gaps take no more memory however long the history.
     """
     logs = classified.where(F.col("backup_type") == "Log").select(
         *DATABASE_KEY, "id", "start_time", "end_time", F.lit(True).alias("_log"))
@@ -121,5 +122,5 @@ def log_backup_intervals(classified: DataFrame) -> DataFrame:
     return gaps.groupBy(*DATABASE_KEY).agg(
         F.count(F.lit(1)).alias("log_backups"),
         F.max("_gap").alias("max_gap_hours"),
-        F.percentile_approx("_gap", 0.5).alias("typical_gap_hours"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _gap)").alias("typical_gap_hours"),
         F.max("end_time").alias("last_log_end"))

@@ -166,3 +166,21 @@ def read_scripts(spark, target: str) -> DataFrame:
     text = F.col("value")
     trimmed = F.when(F.endswith(text, F.lit(CRLF)), F.expr("left(value, length(value) - 2)")).otherwise(text)
     return files.select("server_name", "run", trimmed.alias("script"))
+
+
+#: A device and its file in a backup command; two apostrophes in the file stand for one.
+_BACKUP_FILE = r"(?i)(DISK|URL) *= *N?'((?:[^']|'')*)'"
+
+
+def backup_files(chain: DataFrame) -> DataFrame:
+    """One row for each file that the ``command`` of a chain row names, in order.
+
+    The device ``NUL`` stores nothing and is left out; a command without a
+    file gives no row.
+    """
+    found = F.arrays_zip(F.regexp_extract_all("command", F.lit(_BACKUP_FILE), F.lit(1)).alias("device"),
+                         F.regexp_extract_all("command", F.lit(_BACKUP_FILE), F.lit(2)).alias("file"))
+    stored = F.filter(found, lambda f: F.upper(f["file"]) != "NUL")
+    return (chain.select("server_name", "database_key", "step", "id", F.posexplode(stored).alias("place", "found"))
+            .select("server_name", "database_key", "step", "id", (F.col("place") + 1).alias("file_no"),
+                    F.upper("found.device").alias("device"), F.replace("found.file", F.lit("''"), F.lit("'")).alias("file")))

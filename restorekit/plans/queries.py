@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from restorekit.functions.common import ntz
 from restorekit.functions.paths import BACKUP_DIR, ERROR_LOG
 from restorekit.operators import audit, chain, entries, gaps, locations, presence, reports, retention, scripts
-from restorekit.session import checkpoint_root
-from restorekit.sources.command_log import ingest_command_log as _ingest
+from restorekit.session import checkpoint_root, work_dir
 from restorekit.sources.tables import read_table
+from restorekit.streaming.log_ingest import load_exports
 
 REPORT_TIME = dt.datetime(2024, 3, 31)
 SHARE_ROOT = "file:/mnt/sqlbackup/"
@@ -80,9 +80,11 @@ def locate_backup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entries.locate_backup_files(done).select("server_name", "id", "command_type", "file_char")
 
 
-def ingest_command_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean fleet log: latest version of every entry."""
-    return _ingest(_log(spark, tables_dir))
+def ingest_command_log(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Load the collected exports into the fleet log ``table`` and return it:
+    the latest version of every entry.  Without ``table`` a new one is
+    written under the shared checkpoint folder."""
+    return load_exports(spark, _log(spark, tables_dir), table or work_dir(spark, "fleet-log"))
 
 
 # --- chain selection ------------------------------------------------------
@@ -382,3 +384,8 @@ def latest_script_file_per_server(spark: SparkSession, tables_dir: str, root: st
 def script_file_usage(spark: SparkSession, tables_dir: str, root: str = SHARE_ROOT,
                       now: dt.datetime = REPORT_TIME) -> DataFrame:
     return retention.script_file_usage(_files(spark, tables_dir), root, now)
+
+
+def restore_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every backup file a full-fleet restore would read, all stripes included."""
+    return scripts.backup_files(restore_chain(spark, tables_dir))

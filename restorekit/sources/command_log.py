@@ -27,6 +27,12 @@ ORIGINAL_NAMES = {
 }
 
 
+# Ordinary CSV: quotes are doubled inside quoted values, which may hold line
+# breaks (all are read as "\n").  A malformed row fails the read rather than losing its id.  Such a
+# file is read by one task, so large exports should come as several files.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+
+
 def _snake(name: str) -> str:
     if name in ORIGINAL_NAMES:
         return ORIGINAL_NAMES[name]
@@ -75,9 +81,7 @@ def read_command_log(spark: SparkSession, path: str, format: str = "parquet",
     ``columns`` names the export's columns in file order (required for CSV
     and JSON, whose schema is never inferred); Parquet carries its own.
     """
-    reader = spark.read.format(format).options(**(options or {}))
-    if format == "csv":
-        reader = reader.option("header", "true")
+    reader = spark.read.format(format).options(**{**(CSV_OPTIONS if format == "csv" else {}), **(options or {})})
     if format != "parquet":
         if columns is None:
             raise ValueError("declare the export's columns for CSV or JSON input")
@@ -89,21 +93,3 @@ def ingest_command_log(log: DataFrame) -> DataFrame:
     """The clean fleet log: one row per ``(server_name, id)``, equal to its
     latest exported version, NULLs kept."""
     return current_entries(log, [f.name for f in COMMAND_LOG.fields]).select(*COMMAND_LOG.fieldNames())
-
-
-def write_fleet_log(entries: DataFrame, target: str) -> None:
-    """Write the clean log partitioned by ``server_name``.
-
-    The write replaces exactly the server partitions present in
-    ``entries``, so rewriting the same exports leaves the table unchanged.
-    """
-    (entries.repartition("server_name", "id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("server_name").parquet(target))
-
-
-def read_fleet_log(spark: SparkSession, target: str) -> DataFrame:
-    """Read the clean log table back in the log's column order."""
-    schema = StructType([f for f in COMMAND_LOG.fields])
-    return spark.read.schema(schema).parquet(target).select(*COMMAND_LOG.fieldNames())
-

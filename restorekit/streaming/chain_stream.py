@@ -33,6 +33,7 @@ from restorekit.operators.entries import (STATE_COLUMNS, DATABASE_KEY, classify_
                                           current_entries, with_database_key)
 from restorekit.schemas import COMMAND_LOG
 from restorekit.sources.command_log import conform_command_log
+from restorekit.streaming.log_ingest import MAX_FILE_AGE
 
 STATE_SCHEMA = StructType(
     [f for f in COMMAND_LOG.fields if f.name in STATE_COLUMNS]
@@ -136,7 +137,17 @@ class ChainMaintainer:
 
         if self.write_scripts:
             self._rewrite_scripts(_read_version(spark, chain_path, CHAIN_SCHEMA),
-                                  changed.select("server_name").distinct())
+                                  self._servers_to_rewrite(fresh, previous_chain, changed))
+
+    @staticmethod
+    def _servers_to_rewrite(fresh: DataFrame, previous_chain: DataFrame | None, changed: DataFrame) -> DataFrame:
+        """Servers with a chain row more or less than before; failed, unfinished and repeated rows change none."""
+        if previous_chain is None:
+            return fresh.select("server_name").distinct()
+        row = [*DATABASE_KEY, "step", "id"]
+        before = previous_chain.join(changed, DATABASE_KEY, "left_semi")
+        return (fresh.join(before, row, "left_anti").select("server_name")
+                .union(before.join(fresh, row, "left_anti").select("server_name")).distinct())
 
     def _rewrite_scripts(self, chains: DataFrame, servers_changed: DataFrame) -> None:
         commands = script_ops.restore_commands(chains.join(servers_changed, "server_name", "left_semi"))
@@ -153,7 +164,7 @@ class ChainMaintainer:
 def start_chain_stream(spark: SparkSession, source: str, root: str, servers: DataFrame | None = None,
                        include_copy_only: bool = True, write_scripts: bool = False, maintain_chains: bool = True,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       schema: StructType = COMMAND_LOG) -> StreamingQuery:
+                       schema: StructType = COMMAND_LOG, max_file_age: str = MAX_FILE_AGE) -> StreamingQuery:
     """Start the chain-maintenance stream over export files in ``source``.
 
     State, chain table, scripts and the streaming checkpoint all live under
@@ -161,7 +172,7 @@ def start_chain_stream(spark: SparkSession, source: str, root: str, servers: Dat
     ``write_scripts`` also rewrites each changed server's script file.
     """
     layout = ChainStreamLayout(root)
-    reader = spark.readStream.format("parquet").schema(schema)
+    reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     handler = ChainMaintainer(spark, layout, servers, include_copy_only, write_scripts, maintain_chains)

@@ -20,9 +20,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from restorekit.operators.entries import current_entries
 from restorekit.schemas import COMMAND_LOG
 from restorekit.session import checkpoint_root
-from restorekit.sources.command_log import conform_command_log, export_schema
+from restorekit.sources.command_log import CSV_OPTIONS, conform_command_log, export_schema
 
 ID_BLOCK_BITS = 20
+#: A hundred years: a collector that was down for weeks still delivers all its files.
+MAX_FILE_AGE = "36500d"
 PARTITIONS = ["server_name", "id_block"]
 TABLE_SCHEMA = StructType(COMMAND_LOG.fields + [StructField("id_block", LongType(), True)])
 
@@ -39,18 +41,20 @@ def read_log_table(spark: SparkSession, table: str) -> DataFrame:
 def _existing(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.schema(TABLE_SCHEMA).parquet(table)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise  # an unreadable table must not be taken for a new one
 
 
 def upsert_entries(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge a batch of log rows into ``table`` by ``(server_name, id)``."""
     latest = _with_block(current_entries(batch, COMMAND_LOG.fieldNames()))
-    touched = latest.select(*PARTITIONS).distinct()
+    # Every id meets the comparison; with a filter on this side Spark reads only the touched partitions.
+    touched = latest.select(*PARTITIONS).distinct().where(F.col("id_block") >= -(1 << (63 - ID_BLOCK_BITS)))
     stored = _existing(spark, table)
     merged_input = latest
     if stored is not None:
-        # Only the touched (server, block) partitions are read back.
         merged_input = latest.unionByName(stored.join(touched, PARTITIONS, "left_semi"))
     checkpoint_root(spark)
     # Cut the lineage from the table files before overwriting them.
@@ -60,22 +64,33 @@ def upsert_entries(spark: SparkSession, batch: DataFrame, table: str) -> None:
      .partitionBy(*PARTITIONS).parquet(table))
 
 
+def load_exports(spark: SparkSession, exports: DataFrame, table: str) -> DataFrame:
+    """Merge log exports into the fleet log ``table`` and return the table.
+
+    Loading the same exports again changes nothing, and a newer partial export
+    leaves all other entries in place.
+    """
+    upsert_entries(spark, exports, table)
+    return read_log_table(spark, table)
+
+
 def start_log_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                      format: str = "parquet", columns: list[str] | None = None,
                      server_name: str | None = None, available_now: bool = True,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE,
+                     options: dict[str, str] | None = None) -> StreamingQuery:
     """Stream export files from ``source`` into the fleet log ``table``.
 
     Exports are read with a declared schema (the library's or, with
     ``columns``, the original column names); ``server_name`` labels a
     single-server export that has no such column.  Progress is kept in
     ``checkpoint``; restarting resumes where the last committed batch ended.
+    Files older than the newest one by more than ``max_file_age`` are ignored.
     """
-    reader = spark.readStream.format(format)
+    reader = spark.readStream.format(format).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if format == "csv":
-        reader = reader.option("header", "true")
+    reader = reader.options(**{**(CSV_OPTIONS if format == "csv" else {}), **(options or {})})
     schema = export_schema(columns) if columns else COMMAND_LOG
     stream = conform_command_log(reader.schema(schema).load(source), server_name)
     writer = (stream.writeStream.foreachBatch(lambda df, _batch_id: upsert_entries(spark, df, table))

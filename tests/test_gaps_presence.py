@@ -48,7 +48,9 @@ def test_gaps_match_brute_force(spark):
         r = got[key]
         assert (r.prev_id, r.failed_attempts, r.unfinished_attempts, r.unknown_attempts) == \
             (prev, failed, unfinished, unknown), key
-        assert r.suspect == (unfinished + unknown > 0 or r.long_gap or r.out_of_order or r.cut_command)
+        # A differential needs no log before it.
+        assert r.suspect == (r.backup_type != "Diff" and
+                             (unfinished + unknown > 0 or r.long_gap or r.out_of_order or r.cut_command))
 
 
 def test_unnamed_log_between_steps_is_found(spark):

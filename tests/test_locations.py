@@ -16,7 +16,7 @@ STEP_CASES = {
     "P6": ("@Directory = N'D:\\SAN', @BackupType = 'FULL'", "D:\\SAN", "explicit", "D:\\SAN\\srv0"),
     "P7": ("@Directory = N'D:\\B'", "D:\\B", "explicit", "D:\\B\\srv0"),
     "P8": ("@LogToTable = 'Y', @BackupType = 'FULL'", None, "missing", None),
-    "empty": ("@Directory = N'', @LogToTable = 'Y'", None, "default", "C:\\Default\\srv0"),
+    "empty": ("@Directory = N'', @LogToTable = 'Y'", "", "default", "C:\\Default\\srv0"),
     "lower case": ("@directory = n'D:\\low', @x = 1", "D:\\low", "explicit", "D:\\low\\srv0"),
 }
 FILE = "srv0_DatabaseRestore_20240131_000000.txt"

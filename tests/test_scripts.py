@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from restorekit.operators.scripts import backup_files
 from restorekit.operators import scripts
 from restorekit.functions.script_text import legacy_datetime_text
 
@@ -141,3 +142,12 @@ def test_write_and_read_back(spark, tmp_path):
     raw = (tmp_path / "scripts" / "server_name=srv0" / "run=20240331_000000")
     text = "".join(p.read_text(newline="") for p in raw.glob("*.txt"))
     assert text.endswith("WITH RECOVERY;\r\n") and "\r\n\r\n\r\n--------a" in text
+
+
+def test_backup_files_lists_stripes_in_order(spark):
+    # Made-up commands: stripes, a doubled apostrophe, a URL, and a device that stores nothing.
+    rows = [("s", "a", 1, 5, "BACKUP DATABASE [a] TO DISK = N'D:\\it''s\\1.bak', disk='D:\\2.bak', DISK = 'nul', URL=n'https://x/3'"),
+            ("s", "a", 2, 6, "BACKUP LOG [a]")]
+    chain = spark.createDataFrame(rows, "server_name string, database_key string, step int, id long, command string")
+    got = [(r.id, r.file_no, r.device, r.file) for r in backup_files(chain).collect()]
+    assert got == [(5, 1, "DISK", "D:\\it's\\1.bak"), (5, 2, "DISK", "D:\\2.bak"), (5, 3, "URL", "https://x/3")]

@@ -1,6 +1,7 @@
 """Readers: log exports in several formats, the share listing, the clean
 log table."""
 
+import csv
 import datetime as dt
 import os
 
@@ -8,6 +9,7 @@ from restorekit.operators.entries import current_entries
 from restorekit.schemas import COMMAND_LOG
 from restorekit.sources import command_log as cl
 from restorekit.sources.script_share import list_share
+from restorekit.streaming.log_ingest import load_exports
 from tests.conftest import history_rows, log_frame
 
 ORIGINAL = ["ID", "DatabaseName", "Command", "CommandType", "StartTime", "EndTime", "ErrorNumber", "exported_at"]
@@ -45,16 +47,23 @@ def test_parquet_without_export_time_uses_file_time(spark, tmp_path):
     assert all(r.exported_at is not None for r in log.collect())
 
 
-def test_fleet_log_write_is_repeatable(spark, tmp_path):
-    rows = history_rows("F L") + history_rows("F L")     # every row exported twice
-    entries = cl.ingest_command_log(log_frame(spark, rows))
-    target = str(tmp_path / "fleet")
-    cl.write_fleet_log(entries, target)
-    first = sorted(map(tuple, cl.read_fleet_log(spark, target).collect()))
-    cl.write_fleet_log(entries, target)
-    assert sorted(map(tuple, cl.read_fleet_log(spark, target).collect())) == first
-    assert len(first) == 2
-    assert os.path.isdir(os.path.join(target, "server_name=srv0"))
+def test_loading_again_or_in_parts_keeps_every_entry(spark, tmp_path):
+    rows, target = history_rows("F L L"), str(tmp_path / "fleet")
+    first = sorted(map(repr, load_exports(spark, log_frame(spark, rows + rows), target).collect()))
+    assert len(first) == 3
+    for part in (rows, rows[1:2]):
+        assert sorted(map(repr, load_exports(spark, log_frame(spark, part), target).collect())) == first
+    later = history_rows("F L L L")[3:]
+    assert load_exports(spark, log_frame(spark, later), target).count() == 4
+
+
+def test_ordinary_csv_keeps_paths_quotes_and_line_breaks(spark, tmp_path):
+    # A made-up command with everything that a careless reader damages.
+    command = 'BACKUP LOG [a "b"]\nTO DISK = N\'\\\\nas\\b\\LOG\\a.trn\''
+    with open(tmp_path / "log.csv", "w", newline="") as out:
+        csv.writer(out).writerows([["ID", "Command"], [7, command], [8, "x"]])
+    log = cl.read_command_log(spark, str(tmp_path / "log.csv"), format="csv", columns=["ID", "Command"], server_name="s")
+    assert {r.id: r.command for r in log.collect()} == {7: command, 8: "x"}
 
 
 def test_list_share_reads_metadata(spark, tmp_path):

@@ -9,7 +9,6 @@ says where each document lies.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,32 +27,16 @@ from restorekit.session import checkpoint_root
 
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_tokens", pa.int64())])
 
-#: White space, and what some definitions count as such, besides spaces and line breaks.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-#: Where a text has no other white space, a tokenizer that splits by words never joins two of these stretches.
-_STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-
-
 class IdEncoder:
-    """Encodes texts as ids in binary form, remembering stretches of text that come up again."""
+    """Encodes texts as ids in binary form, in as few bytes an id as the vocabulary allows."""
 
-    def __init__(self, tokenizer: Tokenizer, remembered: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer):
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.tokenizer, self.remembered, self.known = tokenizer, remembered, {}
+        self.tokenizer = tokenizer
         self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
     def __call__(self, text: str) -> bytes:
-        if _OTHER_SPACE.search(text):
-            return self._encode([text])[0]
-        stretches = _STRETCH.findall(text)
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        if new := list(set(stretches).difference(self.known)):
-            self.known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, stretches))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
 
 @lru_cache(maxsize=1)

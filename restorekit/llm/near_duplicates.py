@@ -7,7 +7,7 @@ estimate their similarity and filter the pairs; whole shingle sets decide.
 
 Groups are found without looking at all pairs of a list. First every document
 of a list meets only the list's first one, which joins most copies of a text.
-Then documents outside the largest group of a list meet the rest of it, so
+Then blocks of documents that share a list but not a group are compared, so
 that no link between groups is missed. Documents of exactly 75 % similarity
 share no list about once in 10^5 times, more similar ones far less often.
 """
@@ -31,6 +31,8 @@ SMALL_SET = 20
 SKETCH = 128
 #: The estimate from ``SKETCH`` values is this far below the truth about once in 10^10 times.
 ESTIMATE_MARGIN = 0.25
+#: Shingles in a block of documents that one task compares with another block: 2 MB.
+BLOCK_VALUES = 1 << 18
 
 #: Odd numbers that give each word of a shingle its own weight.
 _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -160,25 +162,99 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _crossing_pairs(lists: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one list but of different components, each pair once, if their sizes allow the similarity.
-
-    The largest component of a list never meets itself, so a list full of
-    copies costs no more than its other documents times its length.
-    """
+def _shared_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of lists that hold several components, with the list's size and its largest component."""
     placed = (lists.join(components, "doc_id", "left")
               .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
     largest = (placed.groupBy("key", "component").count().groupBy("key")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                    F.count("*").alias("components"))
-               .where("components > 1").select("key", "largest"))
-    mixed = placed.join(largest, "key").checkpoint()
-    outside = mixed.where("component != largest").select(
-        "key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-    met = mixed.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"), "largest")
-    return (outside.join(met, "key").where("of_a != of_b and (of_b = largest or a < b)")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+                    F.sum("count").alias("size"), F.count("*").alias("components"))
+               .where("components > 1").select("key", "largest", "size"))
+    return placed.join(largest, "key").checkpoint()
+
+
+def _blocks(shared: DataFrame) -> DataFrame:
+    """doc_id, n, component and block of every document in ``shared``.
+
+    A document goes with the largest component of its longest list, so that
+    those who share a long list fill few blocks, of ``BLOCK_VALUES`` shingles
+    each. Members of that component and others have blocks of their own.
+    """
+    homes = (shared.groupBy("doc_id").agg(F.min("component").alias("component"), F.min("n").alias("n"),
+                                          F.max_by("largest", F.struct("size", "largest")).alias("home"))
+             .withColumn("inside", F.col("component") == F.col("home")))
+    parts = homes.groupBy("home", "inside").agg(F.ceil(F.sum("n") / BLOCK_VALUES).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    return homes.join(parts, ["home", "inside"]).select(
+        "doc_id", "n", "component", F.xxhash64("home", "inside", part).alias("block")).checkpoint()
+
+
+def block_links(ids: tuple, components: tuple, values: tuple, percent: int) -> list[tuple[int, int]]:
+    """Links between two blocks' documents of different components, one for each document and component.
+
+    Each argument holds a sequence for either block. The second block's sets
+    are turned into inverted lists, which count what every document of the
+    first shares with all of them at once.
+    """
+    sizes = np.array([len(v) for v in values[1]])
+    held, owners = np.concatenate(values[1]), np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(held)
+    held, owners = held[order], owners[order]
+    links = []
+    for one, component, own in zip(ids[0], components[0], values[0], strict=True):
+        first = np.searchsorted(held, own, "left")
+        counts = np.searchsorted(held, own, "right") - first
+        places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(owners[places], minlength=len(sizes))
+        linked = np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (components[1] != component))
+        links += [(one, ids[1][linked[i]]) for i in np.unique(components[1][linked], return_index=True)[1]]
+    return links
+
+
+def _linked_blocks(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the documents of each pair of blocks (block_a, block_b)."""
+    wanted = pairs.select(F.explode(F.array("block_a", "block_b")).alias("block")).distinct()
+    members = (blocks.join(wanted, "block").join(sets, "doc_id").groupBy("block")
+               .agg(F.collect_list(F.struct("doc_id", "component", "values")).alias("members")))
+    sides = [members.select(F.col("block").alias(f"block_{x}"), *(F.col(f"members.{c}").alias(f"{c}_{x}")
+                                                                  for c in ("doc_id", "component", "values"))) for x in "ab"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                values = tuple([np.frombuffer(v, np.uint64) for v in side] for side in (row.values_a, row.values_b))
+                links = block_links((row.doc_id_a, row.doc_id_b), (row.component_a, row.component_b), values, percent)
+                yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return (pairs.join(sides[0], "block_a").join(sides[1], "block_b").drop("block_a", "block_b")
+            .mapInPandas(compare, "a long, b long"))
+
+
+def _crossing_links(lists: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a list but not a component; at least one for any two components with links.
+
+    Blocks of documents meet instead of pairs, and a block within one component
+    never meets another of it. So neither a list full of copies nor one full of
+    documents just below the threshold turns into a row for each pair.
+    """
+    shared = _shared_lists(lists, components)
+    blocks = _blocks(shared)
+    # "only" is the block's component if it has just one, "lone" its document if it has just one.
+    facts = blocks.groupBy("block").agg(
+        F.when(F.min("component") == F.max("component"), F.min("component")).alias("only"),
+        F.when(F.count("*") == 1, F.min("doc_id")).alias("lone"), F.sum("n").alias("n"))
+    listed = (shared.select("key", "doc_id").join(blocks.select("doc_id", "block"), "doc_id")
+              .select("key", "block").distinct().join(facts, "block"))
+    sides = [listed.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("block", "only", "lone", "n"))) for x in "ab"]
+    # The smaller block comes first: its sets are what travels to the larger one.
+    pairs = (sides[0].join(sides[1], "key")
+             .where("struct(n_a, block_a) <= struct(n_b, block_b) and coalesce(only_a != only_b, true)")
+             .drop("key").distinct().checkpoint())
+    both_lone = F.col("lone_a").isNotNull() & F.col("lone_b").isNotNull()
+    fitting = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    single = pairs.where(both_lone & fitting).select(F.col("lone_a").alias("a"), F.col("lone_b").alias("b"))
+    return _linked(single, sets, percent).union(
+        _linked_blocks(pairs.where(~both_lone).select("block_a", "block_b"), blocks, sets, percent)).checkpoint()
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -207,7 +283,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     links = _linked(lists.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(),
                     sets, percent)
     components = connected_components(links)
-    more = _linked(_crossing_pairs(lists, components, percent), sets, percent)
+    more = _crossing_links(lists, components, sets, percent)
     if not more.isEmpty():
         components = connected_components(more.union(components.select(F.col("component"), F.col("doc_id"))))
 

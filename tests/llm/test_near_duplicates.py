@@ -56,3 +56,19 @@ def test_odd_and_missing_rows(documents, no_documents, odd_texts):
     assert {r.doc_id: r.component_id for r in near_duplicates(documents).collect()} == {
         i: odd_texts.index(text) if text and text.strip() else i for i, text in enumerate(odd_texts)} | {7: 7}
     assert near_duplicates(no_documents).collect() == []
+
+
+def test_a_large_group_beside_others_just_below_the_threshold(spark):
+    chance = random.Random(5)
+    text = [str(n) for n in range(400)]
+
+    def edited(words, edits):
+        changed = words.copy()
+        for place in range(0, 5 * edits, 5):
+            changed[place] = chance.choice("abcdefgh") * 9
+        return " ".join(changed)
+
+    rows = [(i, edited(text, chance.choice([2, 5, 12, 13]))) for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame).collect()}
+    assert got == _expected(rows)

@@ -6,7 +6,8 @@ values bring documents together. The lowest hashes of two documents' union
 estimate their similarity and filter the pairs; whole shingle sets decide.
 
 Groups are found without looking at all pairs of a list. First every document
-of a list meets only the list's first one, which joins most copies of a text.
+meets only one other, the one that comes first in most of its lists, which
+joins most copies of a text.
 Then blocks of documents that share a list but not a group are compared, so
 that no link between groups is missed. Documents of exactly 75 % similarity
 share no list about once in 10^5 times, more similar ones far less often.
@@ -151,7 +152,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # All larger neighbours of an id move to its smallest neighbour.
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # The smaller neighbours of an id, and the id itself, move to the smallest of them.
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest)
@@ -162,6 +163,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """The root above every doc_id in ``parents`` (doc_id, component), where each has one parent with a smaller id.
+
+    Every id moves up to its parent's parent, so each turn halves the way.
+    """
+    while True:
+        above = parents.select(F.col("doc_id").alias("component"), F.col("component").alias("higher"))
+        moved = parents.join(above, "component", "left").checkpoint()
+        parents = moved.select("doc_id", F.coalesce("higher", "component").alias("component"))
+        if moved.where("higher is not null").isEmpty():
+            return parents
+
+
 def _shared_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of lists that hold several components, with the list's size and its largest component."""
     placed = (lists.join(components, "doc_id", "left")
@@ -280,9 +294,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     wanted = lists.select("doc_id").distinct()
     sets = _shingle_sets(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")).checkpoint()
-    links = _linked(lists.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(),
-                    sets, percent)
-    components = connected_components(links)
+    # Of the documents that come first in its lists, each one meets the most frequent.
+    nearest = (lists.where("doc_id != first").groupBy(F.col("doc_id").alias("b"))
+               .agg(F.mode("first", deterministic=True).alias("a")).select("a", "b"))
+    components = tree_roots(_linked(nearest, sets, percent).select(F.col("b").alias("doc_id"), F.col("a").alias("component")))
     more = _crossing_links(lists, components, sets, percent)
     if not more.isEmpty():
         components = connected_components(more.union(components.select(F.col("component"), F.col("doc_id"))))

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from restorekit.functions.backup import DIFF, FULL, backup_type_order
+from restorekit.functions.backup import DIFF, FULL, LOG, backup_type_order
 from restorekit.operators.entries import DATABASE_KEY, with_database_key
 
 BLOCK_BITS = 20
@@ -204,3 +204,30 @@ def restore_chain_as_of(classified: DataFrame, snapshots: DataFrame) -> DataFram
                           F.col("_request.full_id").alias("full_id"),
                           F.col("_request.boundary_id").alias("boundary_id"))
     return number_rows(rows, ["server_name", "as_of", "database_key"])
+
+
+def chain_to_moment(chain: DataFrame, classified: DataFrame) -> DataFrame:
+    """The backups that bring each database exactly to a requested moment.
+
+    ``chain`` comes from :func:`restore_chain_as_of` over ``classified``.  The
+    first log backup after the chain's boundary that ended past ``as_of`` holds
+    that moment: it ends the chain (``is_stop``) and later backups are left out.
+    Requests meet blocks of ids first, and only the two blocks that can hold
+    their log backup row by row.
+    """
+    keys = ["server_name", "as_of", "database_key"]
+    requests = chain.select(*keys, "boundary_id").distinct()
+    block, own = F.shiftright("id", 10), F.shiftright("boundary_id", 10)
+    logs = _keyed(classified).where(F.col("backup_type") == LOG).withColumn("_part", block)
+    newest = logs.groupBy(*DATABASE_KEY, "_part").agg(F.max("end_time").alias("_newest"))
+    later = (requests.join(newest, DATABASE_KEY).where((F.col("_part") > own) & (F.col("_newest") > F.col("as_of")))
+             .groupBy(*keys, "boundary_id").agg(F.min("_part").alias("_part")))
+    stops = (logs.join(requests.withColumn("_part", own).unionByName(later), [*DATABASE_KEY, "_part"])
+             .where((F.col("end_time") > F.col("as_of")) & (F.col("id") > F.col("boundary_id")))
+             .groupBy(*keys).agg(F.min("id").alias("_stop")))
+    columns = [*keys, "id", "database_name", "command", "command_type", "backup_type", "is_stop"]
+    before = (chain.join(stops, keys, "left").where("_stop is null or id < _stop")
+              .withColumn("is_stop", F.lit(False)).select(*columns))
+    last = (logs.join(stops.withColumnRenamed("_stop", "id"), [*DATABASE_KEY, "id"])
+            .withColumn("is_stop", F.lit(True)).select(*columns))
+    return number_rows(before.unionByName(last), keys)

@@ -28,17 +28,9 @@ STATE_COLUMNS = ["server_name", "id", "database_name", "command", "command_type"
                  "start_time", "end_time", "error_number", "exported_at"]
 
 
-def _order_fields():
-    # Latest export wins.  On an exact tie of export times the most finished
-    # version wins (an end time, an error number and a database name present),
-    # then the remaining columns decide, so the choice never depends on input
-    # order.
-    return [
-        F.col("exported_at").alias("_o_exported_at"),
-        F.col("end_time").isNotNull().alias("_o_has_end"),
-        F.col("error_number").isNotNull().alias("_o_has_error"),
-        F.col("database_name").isNotNull().alias("_o_has_name"),
-    ]
+# The latest export wins; on a tie, the greatest of these, then of the other
+# columns in table order, NULL lowest.  So the choice never depends on input order.
+VERSION_ORDER = ["exported_at", "end_time", "error_number", "database_name", "command_type"]
 
 
 def current_entries(log: DataFrame, columns: list[str] | None = None,
@@ -55,12 +47,10 @@ def current_entries(log: DataFrame, columns: list[str] | None = None,
     only a handful of versions.
     """
     payload = [c for c in (log.columns if columns is None else columns) if c not in ENTRY_KEY]
-    # Tie-break columns come in one fixed order (the backup columns first),
-    # so every report resolves a tie to the same version.
-    tie_break = ([c for c in STATE_COLUMNS if c in payload]
-                 + [c for c in log.columns if c in payload and c not in STATE_COLUMNS])
-    order = _order_fields()
-    aggs = [F.max(F.struct(*order, *[F.col(c) for c in tie_break])).alias("_latest")]
+    order = VERSION_ORDER + [c for c in log.columns if c not in VERSION_ORDER + ENTRY_KEY]
+    # Columns after the last wanted one cannot change the result.
+    order = order[:max((order.index(c) for c in payload), default=0) + 1]
+    aggs = [F.max(F.struct(*order)).alias("_latest")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
     if with_changes:

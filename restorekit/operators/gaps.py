@@ -1,7 +1,9 @@
 """Does each restore chain really restore?
 
-The log holds no log sequence numbers, so a broken log chain can only be
-inferred.  Between two consecutive chain steps we look for log backups of
+The servers' own backup history says from which log position to which each
+backup reaches; a log backup that starts beyond the end of the step before it
+cannot be restored.  Where a backup is missing from that history, a broken log
+chain can only be inferred.  Between two consecutive chain steps we look for log backups of
 the same database that may have taken part of the log without being in the
 chain: runs that never finished, runs whose outcome is unknown, and
 completed runs logged without a database name (the chain cannot see them,
@@ -58,14 +60,15 @@ def _suspect_entries(entries: DataFrame) -> DataFrame:
                    & (F.col("failed") | F.col("unfinished") | F.col("unknown") | F.col("unnamed"))))
 
 
-def log_chain_gaps(commands: DataFrame, entries: DataFrame) -> DataFrame:
+def log_chain_gaps(commands: DataFrame, entries: DataFrame, backup_sets: DataFrame) -> DataFrame:
     """One row per chain step after the first, with what lies between it and
     the previous step and whether the step is doubtful.  A differential
     needs no log before it, so only steps to a later backup can be.
 
     ``commands`` are restore-command rows of the chain (with ``file_char``,
     ``start_time``, ``end_time``); ``entries`` are backup entry states of
-    any outcome.
+    any outcome; ``backup_sets`` holds the log positions of backups.
+    ``missing_log`` is NULL where those of a step or its previous one are unknown.
     """
     chain = commands.select(*DATABASE_KEY, "id", "step", "backup_type", "start_time", "end_time", "file_char")
     suspects = _suspect_entries(entries)
@@ -86,6 +89,10 @@ def log_chain_gaps(commands: DataFrame, entries: DataFrame) -> DataFrame:
              .join(chain, [*DATABASE_KEY, "id"])
              .join(chain.select(*DATABASE_KEY, F.col("id").alias("prev_id"), F.col("end_time").alias("prev_end")),
                    [*DATABASE_KEY, "prev_id"])
+             .join(backup_sets.select("server_name", F.col("log_id").alias("id"), "first_lsn"), ["server_name", "id"], "left")
+             .join(backup_sets.select("server_name", F.col("log_id").alias("prev_id"), "last_lsn"),
+                   ["server_name", "prev_id"], "left")
+             .withColumn("missing_log", F.when(F.col("backup_type") == "Log", F.col("first_lsn") > F.col("last_lsn")))
              .withColumn("gap_hours", hours_between("prev_end", "start_time")))
 
     needs_log = ~F.col("backup_type").eqNullSafe("Diff")
@@ -94,14 +101,15 @@ def log_chain_gaps(commands: DataFrame, entries: DataFrame) -> DataFrame:
     out = (steps.join(between, [*DATABASE_KEY, "prev_id"], "left")
            .join(typical, DATABASE_KEY, "left")
            .select(*DATABASE_KEY, "step", "id", "prev_id", "backup_type", "gap_hours", "typical_gap_hours",
-                   *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts],
+                   "missing_log", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts],
                    (F.col("file_char") == 0).alias("cut_command"),
                    F.coalesce(F.col("start_time") < F.col("prev_end"), F.lit(False)).alias("out_of_order"),
                    F.coalesce(needs_log & (F.col("gap_hours") > F.col("typical_gap_hours") * LONG_GAP_FACTOR)
                               & (F.col("gap_hours") > LONG_GAP_MIN_HOURS), F.lit(False)).alias("long_gap")))
     doubtful = ((F.col("unfinished_attempts") + F.col("unknown_attempts") + F.col("unnamed_logs") > 0)
-                | F.col("cut_command") | F.col("out_of_order") | F.col("long_gap"))
-    return out.withColumn("suspect", needs_log & doubtful)
+                | F.col("out_of_order") | F.col("long_gap"))
+    suspect = needs_log & (F.col("cut_command") | F.coalesce("missing_log", doubtful))
+    return out.withColumn("suspect", suspect)
 
 
 def log_backup_intervals(classified: DataFrame) -> DataFrame:

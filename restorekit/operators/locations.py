@@ -18,8 +18,8 @@ STEP_KEY = ["server_name", "job_id", "step_id"]
 NEW_STEP_ID = 2
 NEW_STEP_NAME = "Generate Restore Script"
 NEW_STEP_SUBSYSTEM = "CmdExec"
-NEW_STEP_DATABASE = "master"
-NEW_STEP_COMMAND = ('sqlcmd -E -S $(ESCAPE_SQUOTE(SRVR)) -d master '
+LOG_DATABASE = "master"
+NEW_STEP_COMMAND = ('sqlcmd -E -S $(ESCAPE_SQUOTE(SRVR)) -d {log_database} '
                     '-Q "EXECUTE [dbo].[RestoreCommand]" -b')
 ON_SUCCESS_GO_TO_NEXT_STEP = 3
 ON_FAIL_QUIT_WITH_FAILURE = 2
@@ -96,14 +96,36 @@ def unresolved_script_locations(templates: DataFrame) -> DataFrame:
             .select(*STEP_KEY, F.col("unresolved_reason").alias("reason")))
 
 
-def plan_restore_job_steps(normalized: DataFrame) -> DataFrame:
+def plan_restore_job_steps(normalized: DataFrame, log_database: str = LOG_DATABASE) -> DataFrame:
     """The change set adding a script-generating step after each backup
-    step.  Nothing is applied to any scheduler."""
+    step.  ``log_database`` holds the log and the script generator.  Nothing is
+    applied to any scheduler."""
     return normalized.select(
         "server_name", "job_id", F.col("step_id").alias("backup_step_id"),
         F.lit(NEW_STEP_ID).alias("step_id"), F.lit(NEW_STEP_NAME).alias("step_name"),
-        F.lit(NEW_STEP_SUBSYSTEM).alias("subsystem"), F.lit(NEW_STEP_DATABASE).alias("database_name"),
-        F.lit(NEW_STEP_COMMAND).alias("command"),
+        F.lit(NEW_STEP_SUBSYSTEM).alias("subsystem"), F.lit(log_database).alias("database_name"),
+        F.lit(NEW_STEP_COMMAND.format(log_database=log_database)).alias("command"),
         scheduler_tokens("path_template").alias("output_file_name"),
         F.lit(ON_SUCCESS_GO_TO_NEXT_STEP).alias("on_success_action"),
         F.lit(ON_FAIL_QUIT_WITH_FAILURE).alias("on_fail_action"))
+
+
+def reconcile_restore_job_steps(steps: DataFrame, jobs: DataFrame, job_steps: DataFrame,
+                                log_database: str = LOG_DATABASE) -> DataFrame:
+    """Per job with backup steps (``steps``): must its script step be added, kept or replaced?
+
+    A script step is one that runs the script generator, whatever its name.  It
+    is kept if it is the only one, comes after the last backup step and reads
+    ``log_database``.  Nothing is applied to any scheduler.
+    """
+    command = F.lower("command")
+    existing = (job_steps.where(command.contains("restorecommand")).groupBy("job_id")
+                .agg(F.count(F.lit(1)).alias("script_steps"), F.max("step_id").alias("_step"),
+                     F.bool_and(command.contains(f"-d {log_database} ".lower())).alias("_fits")))
+    keep = (F.col("script_steps") == 1) & (F.col("_step") > F.col("last_backup_step")) & F.col("_fits")
+    return (steps.groupBy("job_id").agg(F.max("step_id").alias("last_backup_step"))
+            .join(jobs.select("server_name", "job_id", "job_name", "enabled"), "job_id")
+            .join(existing, "job_id", "left")
+            .select("server_name", "job_id", "job_name", "enabled", "last_backup_step",
+                    F.coalesce("script_steps", F.lit(0)).alias("script_steps"),
+                    F.when(F.col("script_steps").isNull(), "add").when(keep, "keep").otherwise("replace").alias("action")))

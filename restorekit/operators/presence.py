@@ -1,11 +1,9 @@
-"""Did each day's backup runs leave a restore script on the share?
+"""Did each backup job run leave its restore script on the share, and is
+every backed-up database still covered by a job?
 
-Every run of a backup job with a script step writes
-``<server>_DatabaseRestore_<yyyyMMdd>_<HHmmss>.txt``.  Job run history is
-not in the inputs, so a server's backup days are read from the log: each day
-with a completed backup is a day on which its backup jobs ran.  A day counts
-as covered when the share holds a restore script of that server whose name
-carries that date, in any folder of the server.
+A run of a backup job with a script step writes
+``<server>_DatabaseRestore_<yyyyMMdd>_<HHmmss>.txt``, with ``_`` for each
+``\\`` of the server's name and the time at which the run started.
 """
 
 from __future__ import annotations
@@ -14,38 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restorekit.functions.paths import share_parts
-from restorekit.operators.retention import is_restore_script
 
-_SCRIPT_DATE = r"(?i)_DatabaseRestore_(\d{8})_\d{6}\.txt$"
 
+def expected_script_files_present(runs: DataFrame, located_steps: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """One row per successful run of a job whose script has a place to go:
+    the script it should have left, how many files of that name the share
+    holds in any folder (empty ones do not count), and whether there is one.
 
-def expected_script_files_present(completed: DataFrame, located_steps: DataFrame, servers: DataFrame,
-                                  files: DataFrame, root: str) -> DataFrame:
-    """Per server with a resolvable script step and per day with completed
-    backups: how many scripts of that day are on the share.
-
-    ``located_steps`` are backup steps with their resolved ``path``; the
-    share folder of a server is its ``computer_name`` (else the part of
-    its name before ``\\``).
+    ``located_steps`` are backup steps with their resolved ``path``.
     """
-    hosts = (located_steps.where(F.col("path").isNotNull()).select("server_name").distinct()
-             .join(servers.select("server_name", "computer_name"), "server_name", "left")
-             .select("server_name",
-                     F.coalesce("computer_name", F.split(F.col("server_name"), r"\\").getItem(0)).alias("host")))
-    runs = (completed.join(hosts.select("server_name"), "server_name", "left_semi")
-            .groupBy("server_name", F.to_date("end_time").alias("day"))
-            .agg(F.count(F.lit(1)).alias("completed_backups")))
-    parts = share_parts("path", root)
-    scripts = (files.where(is_restore_script(root))
-               .select(parts["server_folder"].alias("host"),
-                       F.to_date(F.regexp_extract(parts["file_name"], _SCRIPT_DATE, 1), "yyyyMMdd").alias("day"))
-               .where(F.col("day").isNotNull())
-               .groupBy("host", "day").agg(F.count(F.lit(1)).alias("script_files")))
-    return (runs.join(hosts, "server_name")
-            .join(scripts, ["host", "day"], "left")
-            .select("server_name", "day", "completed_backups",
-                    F.coalesce(F.col("script_files"), F.lit(0)).cast("long").alias("script_files"))
-            .withColumn("present", F.col("script_files") > 0))
+    jobs = located_steps.where(F.col("path").isNotNull()).select("job_id", "server_name").distinct()
+    name = F.concat(F.translate("server_name", "\\", "_"), F.lit("_DatabaseRestore_"),
+                    F.date_format("started_at", "yyyyMMdd_HHmmss"), F.lit(".txt"))
+    expected = (runs.where(F.col("status") == "Succeeded").join(jobs, "job_id")
+                .select("server_name", "job_id", "run_id", "started_at", name.alias("script_file")))
+    found = (files.where(F.col("length") > 0)
+             .groupBy(F.lower(share_parts("path", root)["file_name"]).alias("_name"))
+             .agg(F.count(F.lit(1)).alias("script_files")))
+    return (expected.join(found, F.lower("script_file") == F.col("_name"), "left")
+            .select("server_name", "job_id", "run_id", "started_at", "script_file",
+                    F.coalesce("script_files", F.lit(0)).alias("script_files"),
+                    F.col("script_files").isNotNull().alias("present")))
 
 
 def unscheduled_backup_databases(completed: DataFrame, jobs: DataFrame, steps: DataFrame) -> DataFrame:

@@ -81,3 +81,33 @@ def script_file_usage(files: DataFrame, root: str, now, hours: int = RETENTION_H
                  F.count(F.when(expired, F.lit(1))).alias("expired_files"),
                  F.coalesce(F.sum(F.when(expired, F.col("length"))), F.lit(0)).cast("long")
                  .alias("expired_bytes")))
+
+
+def script_cleanup_impact(servers: DataFrame, files: DataFrame, root: str, now, hours: int = RETENTION_HOURS) -> DataFrame:
+    """Per server: its restore scripts, how many the cleanup would delete, and what it would leave.
+
+    A script belongs to the server its name starts with (``_`` for each ``\\``),
+    in whatever folder it lies; empty files are no scripts.
+    """
+    mark = "_databaserestore_"
+    pieces = F.split(F.lower(share_parts("path", root)["file_name"]), mark)
+    # A server's own name may hold the mark, so every text before one is a candidate.
+    owners = F.transform(F.sequence(F.lit(1), F.size(pieces) - 1), lambda n: F.array_join(F.slice(pieces, 1, n), mark))
+    scripts = (files.where((F.col("length") > 0) & F.lower("path").endswith(".txt") & (F.size(pieces) > 1))
+               .select(F.explode(owners).alias("_owner"), "modification_time",
+                       expired_predicate(root, now, hours).alias("_expired")))
+    per_owner = scripts.groupBy("_owner").agg(
+        F.count(F.lit(1)).alias("scripts"), F.count_if("_expired").alias("expired"),
+        F.max(F.when(~F.col("_expired"), F.col("modification_time"))).alias("newest_left"))
+    return (servers.select("server_name", F.lower(F.translate("server_name", "\\", "_")).alias("_owner"))
+            .join(per_owner, "_owner", "left")
+            .select("server_name", F.coalesce("scripts", F.lit(0)).alias("scripts"),
+                    F.coalesce("expired", F.lit(0)).alias("expired"), "newest_left",
+                    F.col("newest_left").isNull().alias("none_left")))
+
+
+def prune_entries(entries: DataFrame, needed: DataFrame, now, days: int) -> DataFrame:
+    """Entry states that started at most ``days`` before ``now``, and older ones among ``needed`` (server_name, id)."""
+    recent = F.col("start_time") >= ntz(now) - F.make_dt_interval(F.lit(days))
+    old = entries.where(~F.coalesce(recent, F.lit(False)))
+    return entries.where(recent).unionByName(old.join(needed, ["server_name", "id"], "left_semi"))

@@ -33,6 +33,14 @@ def restore_commands(chain: DataFrame) -> DataFrame:
             .withColumn("restore_command", restore_command("command", "file_char", "backup_type")))
 
 
+def stop_at_moment(commands: DataFrame) -> DataFrame:
+    """Let the statements of ``is_stop`` rows end at ``as_of`` (milliseconds, cut)."""
+    moment = F.date_format("as_of", "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    stopped = F.concat(F.expr("left(restore_command, length(restore_command) - 1)"),
+                       F.lit(", STOPAT = '"), moment, F.lit("';"))
+    return commands.withColumn("restore_command", F.when(F.col("is_stop"), stopped).otherwise(F.col("restore_command")))
+
+
 def script_targets(servers: DataFrame, keys: DataFrame) -> DataFrame:
     """Scripts to build, with their header label.
 
@@ -168,8 +176,23 @@ def read_scripts(spark, target: str) -> DataFrame:
     return files.select("server_name", "run", trimmed.alias("script"))
 
 
+def publish_scripts(documents: DataFrame, places: DataFrame, target: str, run: str) -> DataFrame:
+    """Write each server's script once for every path in ``places`` (server_name, path), and read the files back.
+
+    The files of a run lie below ``<target>/run=<run>``, one folder for each
+    server and path; every line ends with CR LF.  A rerun replaces the files of
+    its own run alone.  Returns server_name, path and script.
+    """
+    folder = f"{target}/run={run}"
+    (places.select("server_name", "path").distinct().join(documents.select("server_name", "script"), "server_name")
+     .repartition("server_name", "path").write.mode("overwrite").option("lineSep", CRLF)
+     .partitionBy("server_name", "path").text(folder))
+    files = documents.sparkSession.read.schema("value string, server_name string, path string").text(folder, wholetext=True)
+    return files.select("server_name", "path", F.expr("left(value, length(value) - 2)").alias("script"))
+
+
 #: A device and its file in a backup command; two apostrophes in the file stand for one.
-_BACKUP_FILE = r"(?i)(DISK|URL) *= *N?'((?:[^']|'')*)'"
+_BACKUP_FILE = r"(?i)(DISK|URL) *= *N?'((?:[^']++|'')*+)'"
 
 
 def backup_files(chain: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from restorekit.functions.common import ntz
 from restorekit.functions.paths import BACKUP_DIR, ERROR_LOG
 from restorekit.operators import audit, chain, entries, gaps, locations, presence, reports, retention, scripts
 from restorekit.session import checkpoint_root, work_dir
+from restorekit.sources.script_share import list_share
 from restorekit.sources.tables import read_table
-from restorekit.streaming.log_ingest import load_exports
+from restorekit.streaming.log_ingest import load_exports, write_log_table
 
 REPORT_TIME = dt.datetime(2024, 3, 31)
 SHARE_ROOT = "file:/mnt/sqlbackup/"
@@ -87,6 +88,19 @@ def ingest_command_log(spark: SparkSession, tables_dir: str, table: str | None =
     return load_exports(spark, _log(spark, tables_dir), table or work_dir(spark, "fleet-log"))
 
 
+def prune_command_log(spark: SparkSession, tables_dir: str, now: dt.datetime = REPORT_TIME, days: int = 30,
+                      table: str | None = None) -> DataFrame:
+    """Write a new fleet log ``table`` without entries older than ``days``,
+    but with every backup that a restore chain needs, copy-only ones counted
+    or not.  The old table stays as it is, so a failed run loses nothing."""
+    states = _materialized(spark, entries.current_entries(_log(spark, tables_dir)))
+    done = entries.completed_from_entries(states).select("server_name", "id", "database_name", "command")
+    on, off = (chain.chain_rows(entries.classify_backups(done, copy_only)).select("server_name", "id")
+               for copy_only in (True, False))
+    return write_log_table(retention.prune_entries(states, on.union(off), now, days),
+                           table or work_dir(spark, "pruned-log"))
+
+
 # --- chain selection ------------------------------------------------------
 
 def last_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +183,33 @@ def restore_commands_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
         "server_name", "as_of", "database_key", "step", "id", "restore_command")
 
 
+def point_in_time_restore_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statements that bring each database exactly to each requested moment."""
+    classified = _classified(spark, tables_dir, shared=True)
+    as_of = _materialized(spark, chain.restore_chain_as_of(classified, read_table(spark, tables_dir, "snapshots")))
+    rows = _materialized(spark, chain.chain_to_moment(as_of, classified))
+    return scripts.stop_at_moment(scripts.restore_commands(rows)).select(
+        "server_name", "as_of", "database_key", "step", "id", "is_stop", "restore_command")
+
+
+def publish_restore_scripts(spark: SparkSession, tables_dir: str, target: str | None = None,
+                            run_at: dt.datetime = REPORT_TIME, script_dir: str = BACKUP_DIR,
+                            include_copy_only: bool = True) -> DataFrame:
+    """Write each server's script below ``target`` for every path its backup
+    jobs point to, and return the files read back.  Without ``target`` a new
+    folder under the shared checkpoint folder is used."""
+    places = (locate_restore_script_outputs(spark, tables_dir, script_dir, run_at)
+              .where("path is not null").select("server_name", "path").distinct())
+    commands = _materialized(spark, scripts.restore_commands(_chain_rows(spark, tables_dir, include_copy_only)))
+    targets = scripts.script_targets(read_table(spark, tables_dir, "servers"), places.select("server_name").distinct())
+    return scripts.publish_scripts(scripts.scripts(commands, targets, ntz(run_at)), places,
+                                   target or work_dir(spark, "scripts"), run_at.strftime("%Y%m%d_%H%M%S"))
+
+
+def publish_restore_scripts_without_copy_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_restore_scripts(spark, tables_dir, include_copy_only=False)
+
+
 def restore_scripts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The script each server would have had at each requested point."""
     servers = read_table(spark, tables_dir, "servers")
@@ -236,7 +277,7 @@ def log_chain_gap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     backup = _materialized(spark, entries.backup_entries(log))
     classified = entries.classify_backups(entries.completed_from_entries(backup))
     commands = scripts.restore_commands(chain.chain_rows(classified))
-    return gaps.log_chain_gaps(commands, backup)
+    return gaps.log_chain_gaps(commands, backup, read_table(spark, tables_dir, "backup_sets"))
 
 
 def unscheduled_backup_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,13 +294,12 @@ def log_backup_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expected_script_files_present(spark: SparkSession, tables_dir: str, root: str = SHARE_ROOT,
                                   run_at: dt.datetime = REPORT_TIME) -> DataFrame:
-    """Per server and backup day, whether a restore script of that day is on
-    the share."""
+    """Whether each successful run of a backup job left its restore script on the share."""
     servers = read_table(spark, tables_dir, "servers")
     normalized = locations.normalized_script_paths(_templates(spark, tables_dir, BACKUP_DIR))
     located = locations.locate_script_outputs(normalized, servers, run_at)
-    completed = entries.completed_backups(_log(spark, tables_dir))
-    return presence.expected_script_files_present(completed, located, servers, _files(spark, tables_dir), root)
+    return presence.expected_script_files_present(read_table(spark, tables_dir, "job_runs"), located,
+                                                  _files(spark, tables_dir), root)
 
 
 def unclassified_backups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,10 +387,16 @@ def locate_restore_script_outputs_error_log(spark: SparkSession, tables_dir: str
     return locate_restore_script_outputs(spark, tables_dir, ERROR_LOG, run_at).drop("dir_status")
 
 
-def plan_restore_job_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_restore_job_steps(spark: SparkSession, tables_dir: str, log_database: str = "dba_tools") -> DataFrame:
+    """Which backup jobs need their script step added or replaced."""
+    return locations.reconcile_restore_job_steps(_steps(spark, tables_dir), read_table(spark, tables_dir, "jobs"),
+                                                 read_table(spark, tables_dir, "job_steps"), log_database)
+
+
+def plan_restore_job_steps(spark: SparkSession, tables_dir: str, log_database: str = locations.LOG_DATABASE) -> DataFrame:
     """The change set adding a script-generating step to every backup job."""
     normalized = locations.normalized_script_paths(_templates(spark, tables_dir, BACKUP_DIR))
-    return locations.plan_restore_job_steps(normalized)
+    return locations.plan_restore_job_steps(normalized, log_database)
 
 
 # --- the script share -----------------------------------------------------
@@ -386,6 +432,20 @@ def script_file_usage(spark: SparkSession, tables_dir: str, root: str = SHARE_RO
     return retention.script_file_usage(_files(spark, tables_dir), root, now)
 
 
+def script_cleanup_impact(spark: SparkSession, tables_dir: str, root: str = SHARE_ROOT,
+                          now: dt.datetime = REPORT_TIME) -> DataFrame:
+    """Per server, what the cleanup would delete and whether it would leave a script."""
+    return retention.script_cleanup_impact(read_table(spark, tables_dir, "servers"), _files(spark, tables_dir), root, now)
+
+
+def write_cleanup_list(spark: SparkSession, share: str, target: str, now: dt.datetime) -> DataFrame:
+    """List the files below ``share`` and write those past their retention to
+    ``target``, for the cleanup job to delete; nothing is deleted here."""
+    root = share.rstrip("/") + "/"
+    retention.expired_script_files(list_share(spark, share), root, now).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def restore_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every backup file a full-fleet restore would read, all stripes included."""
     return scripts.backup_files(restore_chain(spark, tables_dir))

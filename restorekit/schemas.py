@@ -73,6 +73,23 @@ SNAPSHOTS = _schema(
     ("as_of", TimestampNTZType()),
 )
 
+JOB_RUNS = _schema(
+    ("run_id", LongType()),
+    ("job_id", StringType()),
+    ("started_at", TimestampNTZType()),
+    ("ended_at", TimestampNTZType()),
+    ("status", StringType()),
+)
+
+BACKUP_SETS = _schema(
+    ("backup_set_id", LongType()),
+    ("server_name", StringType()),
+    ("log_id", LongType()),
+    ("first_lsn", LongType()),
+    ("last_lsn", LongType()),
+    ("base_lsn", LongType()),
+)
+
 TABLES = {
     "command_log": COMMAND_LOG,
     "servers": SERVERS,
@@ -80,4 +97,6 @@ TABLES = {
     "job_steps": JOB_STEPS,
     "script_files": SCRIPT_FILES,
     "snapshots": SNAPSHOTS,
+    "job_runs": JOB_RUNS,
+    "backup_sets": BACKUP_SETS,
 }

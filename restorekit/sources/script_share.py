@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+
+import pandas as pd
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _entries(uri: str, recursive: bool) -> list[tuple]:
+    """(uri, is_folder, modification time, size) of what lies in the folder ``uri``."""
+    system, path = FileSystem.from_uri(uri)
+    prefix = "file:" if isinstance(system, LocalFileSystem) else uri[:uri.index(path)]
+    return [(prefix + e.path, e.type == FileType.Directory, e.mtime, e.size)
+            for e in system.get_file_info(FileSelector(path, recursive=recursive))]
+
+
 def list_share(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """``(path, modification_time, length)`` of every file under ``root``.
 
-    Uses the ``binaryFile`` source recursively and selects metadata only,
-    so file contents are never read.  Note that Spark's file listing skips
-    names starting with ``_`` or ``.``.
+    Empty files and names that start with ``_`` or ``.``, which Spark's own
+    readers leave out, are listed too.  Each server's folder is listed by a task
+    of its own.  ``pattern`` selects file names.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(root)
-    return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-                        "length")
+    # file:/x is a path to Spark; the file system library wants file:///x.
+    uri = "file://" + root[5:] if root.startswith("file:/") and not root.startswith("file://") else root
+    top = _entries(uri.rstrip("/"), recursive=False)
+    folders = [(path.replace("file:/", "file:///", 1), True) for path, is_folder, *_ in top if is_folder]
+
+    def listing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for folder, recursive in zip(batch["folder"], batch["recursive"], strict=True):
+                files = [(path, pd.Timestamp(time).tz_convert("UTC"), size) for path, is_folder, time, size
+                         in _entries(folder, recursive)
+                         if not is_folder and (pattern is None or fnmatchcase(path.rsplit("/", 1)[-1], pattern))]
+                if files:
+                    yield pd.DataFrame(files, columns=["path", "modification_time", "length"])
+
+    tasks = spark.createDataFrame([(uri.rstrip("/"), False), *folders], "folder string, recursive boolean")
+    return (tasks.repartition(len(folders) + 1).mapInPandas(listing, "path string, modification_time timestamp, length long")
+            .withColumn("modification_time", F.col("modification_time").cast("timestamp_ntz")))

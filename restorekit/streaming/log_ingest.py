@@ -64,6 +64,12 @@ def upsert_entries(spark: SparkSession, batch: DataFrame, table: str) -> None:
      .partitionBy(*PARTITIONS).parquet(table))
 
 
+def write_log_table(entries: DataFrame, table: str) -> DataFrame:
+    """Write entry states as a new fleet log table and return it; an existing ``table`` is an error."""
+    (_with_block(entries).repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).parquet(table))
+    return read_log_table(entries.sparkSession, table)
+
+
 def load_exports(spark: SparkSession, exports: DataFrame, table: str) -> DataFrame:
     """Merge log exports into the fleet log ``table`` and return the table.
 

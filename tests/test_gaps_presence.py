@@ -4,17 +4,18 @@ import datetime as dt
 import random
 
 from restorekit.operators import chain, entries, gaps, presence, scripts
+from restorekit.schemas import BACKUP_SETS, JOB_RUNS
 from tests.conftest import history_rows, log_frame
 
 TOKENS = ["F", "D", "L", "L", "L", "L?", "L~", "L!", "Lc", "X"]
 
 
-def _gap_rows(spark, rows):
+def _gap_rows(spark, rows, sets=()):
     log = log_frame(spark, rows)
     backup = entries.backup_entries(log)
     classified = entries.classify_backups(entries.completed_from_entries(backup))
     commands = scripts.restore_commands(chain.chain_rows(classified))
-    return {(r.database_key, r.id): r for r in gaps.log_chain_gaps(commands, backup).collect()}
+    return {(r.database_key, r.id): r for r in gaps.log_chain_gaps(commands, backup, spark.createDataFrame(sets, BACKUP_SETS)).collect()}
 
 
 def _brute(history, first_id):
@@ -70,24 +71,31 @@ def test_gap_blocks_far_apart(spark):
     assert got[("a", 1 << 23)].prev_id == 5 and got[("a", 1 << 23)].unfinished_attempts == 1
 
 
-def test_script_presence(spark):
-    completed = spark.createDataFrame(
-        [("srv0", dt.datetime(2024, 1, 1, 10)), ("srv0", dt.datetime(2024, 1, 2, 10)),
-         ("srv1", dt.datetime(2024, 1, 1, 9)), ("srv2", dt.datetime(2024, 1, 1, 9))],
-        "server_name string, end_time timestamp_ntz")
-    located = spark.createDataFrame([("srv0", "D:\\x"), ("srv1", "D:\\y"), ("srv2", None)],
-                                    "server_name string, path string")
-    servers = spark.createDataFrame([("srv0", "srv0"), ("srv1", "HOST1")], "server_name string, computer_name string")
+def test_missing_log_shows_in_log_positions(spark):
+    rows = history_rows("F L L L")
+    # Backup 3 starts where backup 2 ended; backup 4 starts past the end of 3.
+    sets = [(1, "srv0", 1, 10, 20, None), (2, "srv0", 2, 15, 30, None), (3, "srv0", 3, 30, 40, None),
+            (4, "srv0", 4, 45, 50, None)]
+    got = _gap_rows(spark, rows, sets)
+    assert {k[1]: (r.missing_log, r.suspect) for k, r in got.items()} == {
+        2: (False, False), 3: (False, False), 4: (True, True)}
+
+
+def test_every_run_needs_its_own_script(spark):
+    day = dt.datetime(2024, 1, 1)
+    runs = spark.createDataFrame(
+        [(1, "J0", day, day, "Succeeded"), (2, "J0", day.replace(hour=5), day, "Succeeded"),
+         (3, "J0", day.replace(hour=6), day, "Failed"), (4, "J1", day, day, "Succeeded"),
+         (5, "J2", day, day, "Succeeded")], JOB_RUNS)
+    located = spark.createDataFrame([("J0", "H\\A", "D:\\x"), ("J1", "H\\B", "D:\\y"), ("J2", "srv2", None)],
+                                    "job_id string, server_name string, path string")
     root = "file:/mnt/sqlbackup/"
     files = spark.createDataFrame([
-        (root + "srv0/DatabaseRestore/srv0_DatabaseRestore_20240101_101010.txt", dt.datetime(2024, 1, 1, 10), 5),
-        (root + "HOST1/archive/HOST1_DatabaseRestore_20240101_090000.TXT", dt.datetime(2024, 1, 1, 9), 5),
-        (root + "srv0/notes.txt", dt.datetime(2024, 1, 2, 9), 5),
+        (root + "H/A/archive/h_a_DatabaseRestore_20240101_000000.TXT", day, 5),
+        (root + "H/A/H_A_DatabaseRestore_20240101_050000.txt", day, 0),
     ], "path string, modification_time timestamp_ntz, length bigint")
-    got = {(r.server_name, str(r.day)): (r.completed_backups, r.script_files, r.present)
-           for r in presence.expected_script_files_present(completed, located, servers, files, root).collect()}
-    assert got == {("srv0", "2024-01-01"): (1, 1, True), ("srv0", "2024-01-02"): (1, 0, False),
-                   ("srv1", "2024-01-01"): (1, 1, True)}
+    got = presence.expected_script_files_present(runs, located, files, root).collect()
+    assert {r.run_id: r.present for r in got} == {1: True, 2: False, 4: False}
 
 
 def test_unscheduled_backup_databases(spark):

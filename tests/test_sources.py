@@ -73,8 +73,12 @@ def test_list_share_reads_metadata(spark, tmp_path):
     (root / "srv0" / "srv0_DatabaseRestore_1.txt").write_text("hello")
     when = dt.datetime(2024, 1, 2, 3, 4, 5).timestamp()
     os.utime(root / "srv0" / "DatabaseRestore" / "a.txt", (when, when))
+    (root / "_empty.txt").touch()
+    (root / "srv0" / ".hidden").write_text("x")
     got = {r.path.rsplit("/", 1)[-1]: r for r in list_share(spark, str(root)).collect()}
-    assert set(got) == {"a.txt", "srv0_DatabaseRestore_1.txt"}
+    assert set(got) == {"a.txt", "srv0_DatabaseRestore_1.txt", "_empty.txt", ".hidden"}
+    assert got["a.txt"].path == f"file:{root}/srv0/DatabaseRestore/a.txt" and got["_empty.txt"].length == 0
+    assert list_share(spark, f"file:{root}", "*_1.txt").count() == 1
     assert got["a.txt"].length == 3 and got["srv0_DatabaseRestore_1.txt"].length == 5
     expected = dt.datetime.fromtimestamp(when, dt.timezone.utc).replace(tzinfo=None)
     assert got["a.txt"].modification_time == expected

@@ -33,7 +33,8 @@ def _commands(spark, data_dir):
 def test_log_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(_commands(spark, data_dir))
     read = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "schema_name" not in read and "extended_info" not in read and "error_message" not in read
+    # Columns up to the command decide between versions exported at the same time; the message comes after it.
+    assert "extended_info" in read and "error_message" not in read
 
 
 def test_dedupe_shuffle_is_computed_once(spark, data_dir):

@@ -28,8 +28,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Digests have a fixed number of hexadecimal digits; identifiers are UUIDs, plain numbers, or words and numbers joined by marks.
+#: A run of marks is taken whole: trying every way to divide it would take twice as long for each further mark.
 _DIGEST = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
-_IDENTIFIER = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|(?:(?:[A-Z]*[a-z]*|[0-9]+)[/_=+-]+)*(?:[A-Z]*[a-z]*|[0-9]+)")
+_IDENTIFIER = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|(?:(?:[A-Z]*[a-z]*|[0-9]+)[/_=+-]++)*(?:[A-Z]*[a-z]*|[0-9]+)")
 
 Span = tuple[str, int, int]
 

@@ -27,10 +27,18 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Digests have a fixed number of hexadecimal digits; identifiers are UUIDs, plain numbers, or words and numbers joined by marks.
+_PIECE = re.compile(r"[A-Za-z0-9]+")
+#: Digests have a fixed number of hexadecimal digits, and so have the parts of a UUID.
+_FIXED_FORM = re.compile(r"(?<![A-Za-z0-9])(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+                         r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![A-Za-z0-9])")
+#: Identifiers are words and numbers joined by marks.
 #: A run of marks is taken whole: trying every way to divide it would take twice as long for each further mark.
-_DIGEST = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
-_IDENTIFIER = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|(?:(?:[A-Z]*[a-z]*|[0-9]+)[/_=+-]++)*(?:[A-Z]*[a-z]*|[0-9]+)")
+_IDENTIFIER = re.compile(r"(?:(?:[A-Z]*[a-z]*|[0-9]+)[/_=+-]++)*(?:[A-Z]*[a-z]*|[0-9]+)")
+
+#: Characters that a random string has at least, and those that are encoded at once.
+LEAST, BLOCK = 20, 1000
+#: A piece is clearly readable if it has so many characters more than its tokens account for.
+SPARE = 3
 
 Span = tuple[str, int, int]
 
@@ -47,16 +55,55 @@ def pattern_spans(text: str) -> list[Span]:
     return spans + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
+def _tokens(word: str, vocabulary: tiktoken.Encoding) -> int:
+    """The number of tokens; long words are encoded in blocks, as the time for one grows with its square."""
+    return sum(len(vocabulary.encode_ordinary(word[i:i + BLOCK])) for i in range(0, len(word), BLOCK))
+
+
+def _is_random(word: str, vocabulary: tiktoken.Encoding, ratio: float) -> bool:
+    if len(word) < LEAST or word.isdigit() or (not word.isalpha() and _IDENTIFIER.fullmatch(word)):
+        return False
+    return len(word) < ratio * _tokens(word, vocabulary)
+
+
+def _stretches(run: str, vocabulary: tiktoken.Encoding, ratio: float) -> Iterator[list[tuple[int, int]]]:
+    """Parts of ``run`` that may be random strings, as lists of (start, end), the likeliest list first.
+
+    A secret can hold marks itself, and a short piece of it can look like a
+    word. So only clearly readable pieces divide a run. Beside them, other
+    words are left out at the ends of a stretch, but not within it.
+    """
+    whole, parts, start, end, divided = [(0, len(run))], [], None, None, False
+    for piece in _PIECE.finditer(run):
+        spare = len(piece[0]) - ratio * _tokens(piece[0], vocabulary)
+        if spare > SPARE:
+            if start is not None:
+                parts.append((start, end))
+            start, divided = None, True
+        elif spare < 0 and not piece[0].isdigit():
+            start, end = piece.start() if start is None else start, piece.end()
+    if start is not None:
+        parts.append((start, end))
+    yield from (parts, whole) if divided else (whole, parts)
+
+
 def random_spans(text: str, vocabulary: tiktoken.Encoding, known: list[Span], ratio: float) -> Iterator[Span]:
-    """Strings of 20 or more characters, with letters and digits, that take more than one token for ``ratio`` characters."""
-    for match in _CANDIDATE.finditer(text):
-        word, (start, end) = match[0], match.span()
-        if word.isdigit() or word.isalpha() or not any(map(str.isdigit, word)):
-            continue
-        if any(start < b and a < end for _, a, b in known) or _DIGEST.fullmatch(word) or _IDENTIFIER.fullmatch(word):
-            continue
-        if len(word) < ratio * len(vocabulary.encode_ordinary(word)):
-            yield "random", start, end
+    """Strings of 20 or more characters that take more than one token for ``ratio`` characters.
+
+    Readable words joined to a random string by marks don't hide it. What lies
+    in ``known`` spans, digests and UUIDs is left out.
+    """
+    if not _CANDIDATE.search(text):
+        return
+    rest = list(text)
+    for start, end in [*(span[1:] for span in known), *(m.span() for m in _FIXED_FORM.finditer(text))]:
+        rest[start:end] = " " * (end - start)
+    for match in _CANDIDATE.finditer("".join(rest)):
+        for stretches in _stretches(match[0], vocabulary, ratio):
+            found = [(a, b) for a, b in stretches if _is_random(match[0][a:b], vocabulary, ratio)]
+            if found:
+                yield from (("random", match.start() + a, match.start() + b) for a, b in found)
+                break
 
 
 def find_secrets(documents: DataFrame, vocabulary_path: str, ratio: float = 2.0) -> DataFrame:

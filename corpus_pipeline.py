@@ -16,7 +16,7 @@ from restorekit.llm.near_duplicates import near_duplicates
 from restorekit.llm.queries import tokenizer_file
 from restorekit.llm.secrets import redact_secrets
 from restorekit.llm.toxicity import drop_toxic, fit_toxicity
-from restorekit.session import work_dir
+from restorekit.session import checkpoint_root, work_dir
 from restorekit.sources.tables import read_table
 
 
@@ -27,9 +27,17 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near duplicates, that with the smallest doc_id.
+
+    A doc_id can repeat or be null, so rows are told apart by numbers of their
+    own, which the checkpoint keeps from changing.
+    """
+    checkpoint_root(spark)
+    rows = docs.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
+    kept = (groups.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")).select("first.row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -136,7 +136,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     sketches = sets.select("doc_id", F.substring("values", 1, 8 * SKETCH).alias("values"))
     likely = compare(pairs, sketches, percent - 100 * ESTIMATE_MARGIN, SKETCH)
-    return compare(likely, sets, percent, None).checkpoint()
+    # A doc_id with several texts has several sets, and each may confirm a link.
+    return compare(likely, sets, percent, None).distinct().checkpoint()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -293,7 +294,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     lists = keyed.join(shared.select("key", "first"), "key").checkpoint()
 
     wanted = lists.select("doc_id").distinct()
-    sets = _shingle_sets(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")).checkpoint()
+    listed = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    if not summaries.groupBy("doc_id").count().where("count > 1").isEmpty():
+        listed = listed.distinct()  # Equal rows need one set.
+    sets = _shingle_sets(listed).checkpoint()
     # Of the documents that come first in its lists, each one meets the most frequent.
     nearest = (lists.where("doc_id != first").groupBy(F.col("doc_id").alias("b"))
                .agg(F.mode("first", deterministic=True).alias("a")).select("a", "b"))

@@ -45,6 +45,14 @@ def test_equals_comparing_all_pairs(spark):
         assert got == _expected(rows)
 
 
+def test_repeated_rows_beside_a_near_copy_each_keep_one_row(spark):
+    text = " ".join(map(str, range(100)))
+    rows = [(1, text)] * 2 + [(2, text + " end")] * 3 + [(3, "something else")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in near_duplicates(frame).collect())
+    assert got == [(1, 1)] * 2 + [(2, 1)] * 3 + [(3, 3)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     random.Random(1).shuffle(chain)

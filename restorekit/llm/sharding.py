@@ -2,8 +2,9 @@
 
 Keys sampled in proportion to document size give splitters at the quantiles
 of the total size, and the splitters cut the documents into ranges. A range
-that holds too many rows is divided further, so that no task orders more than
-``rows_per_cell`` rows on average, whatever texts repeat. Running totals over
+that holds too many rows is divided by further splitters, at the quantiles of
+its rows, so that no task orders more than ``rows_per_cell`` rows on average,
+whatever texts repeat. Running totals over
 the cells then turn every document's place into its shard and slot.
 """
 
@@ -41,6 +42,26 @@ def _splitters(keyed: DataFrame, total: int, n_ranges: int, samples_per_range: i
     return sorted({keys[len(keys) * i // n_ranges] for i in range(1, n_ranges)}) if keys else []
 
 
+def _parts(ranged: DataFrame, n_ranges: int, rows_per_cell: int, samples_per_part: int) -> Column:
+    """A row's part of its range: the number of further splitters at or below its key."""
+    rows = {r["range"]: r["count"] for r in ranged.groupBy("range").count().collect()}
+    wanted = {i: -(-n // rows_per_cell) for i, n in rows.items() if n > rows_per_cell}
+    if not wanted:
+        return F.lit(0)
+    rates = F.array(*[F.lit(wanted.get(i, 0) * samples_per_part / rows.get(i, 1)) for i in range(n_ranges)])
+    keys = {i: [] for i in wanted}
+    for row in ranged.where(F.rand(seed=8) < F.get(rates, F.col("range"))).select("range", "text_key", "id_key").collect():
+        keys[row["range"]].append((row.text_key, row.id_key))
+    key_type = "array<struct<text_key: bigint, id_key: bigint>>"
+    splitters = []
+    for i in range(n_ranges):
+        drawn = sorted(keys.get(i, []))
+        chosen = sorted({drawn[len(drawn) * j // wanted[i]] for j in range(1, wanted[i])}) if drawn else []
+        splitters.append(F.array(*[F.struct(F.lit(a).cast("long"), F.lit(b).cast("long")) for a, b in chosen]).cast(key_type))
+    key = F.struct("text_key", "id_key")
+    return F.size(F.filter(F.get(F.array(*splitters), F.col("range")), lambda splitter: splitter <= key))
+
+
 def assign_shards(documents: DataFrame, n_shards: int = 40, ranges_per_shard: int = 4,
                   samples_per_range: int = 64, rows_per_cell: int = 200_000) -> DataFrame:
     """Give every row of ``documents`` (doc_id, text) a shard and a slot in it.
@@ -68,9 +89,7 @@ def assign_shards(documents: DataFrame, n_shards: int = 40, ranges_per_shard: in
 
     splitters = _splitters(keyed, total, n_shards * ranges_per_shard, samples_per_range)
     ranged = keyed.withColumn("range", _range_of(splitters))
-    rows = {r["range"]: r["count"] for r in ranged.groupBy("range").count().collect()}
-    parts = F.array(*[F.lit(-(-rows.get(i, 1) // rows_per_cell)) for i in range(len(splitters) + 1)])
-    celled = ranged.withColumn("part", F.pmod("id_key", F.get(parts, F.col("range"))))
+    celled = ranged.withColumn("part", _parts(ranged, len(splitters) + 1, rows_per_cell, samples_per_range))
 
     in_order = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     cells = celled.groupBy("range", "part").agg(F.sum("size").alias("cell_size"), F.count("*").alias("cell_rows"))

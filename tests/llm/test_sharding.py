@@ -27,5 +27,14 @@ def test_a_text_copied_over_a_third_of_the_rows_is_divided(spark):
     _check(rows, 10)
 
 
+def test_equal_texts_lie_together_in_ranges_of_many_rows(spark):
+    made = [(i, f"text {i % 40}") for i in range(4000)]
+    frame = spark.createDataFrame(made, "doc_id long, text string")
+    rows = assign_shards(frame, n_shards=3, ranges_per_shard=1, rows_per_cell=50).collect()
+    _check(rows, 3)
+    texts = [r.text_crc32 for r in sorted(rows, key=lambda r: (r.shard, r.slot))]
+    assert sum(a != b for a, b in zip(texts, texts[1:])) == 39
+
+
 def test_empty_table(no_documents):
     assert assign_shards(no_documents).collect() == []

@@ -1,16 +1,18 @@
 """Group documents that share most of their five-word shingles.
 
-One hash function orders the shingles of all documents. A document retains the
-lowest hash in each of ``RANGES`` ranges, and inverted lists over the retained
-values bring documents together. The lowest hashes of two documents' union
+One hash function orders the shingles of all documents. Inverted lists bring
+documents together: short ones by so many of their lowest hashes that similar
+ones always share a list, longer ones by the lowest hash that they retain in
+each of ``RANGES`` ranges. The lowest hashes of two documents' union
 estimate their similarity and filter the pairs; whole shingle sets decide.
 
 Groups are found without looking at all pairs of a list. First every document
 meets only one other, the one that comes first in most of its lists, which
 joins most copies of a text.
 Then blocks of documents that share a list but not a group are compared, so
-that no link between groups is missed. Documents of exactly 75 % similarity
-share no list about once in 10^5 times, more similar ones far less often.
+that no link between documents that share a list is missed. Only two documents
+of more than ``SMALL_SET`` shingles each can be similar and share none; at 75 %
+similarity that is rarer than once in 10^4 times.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from restorekit.session import checkpoint_root
 
 WORDS = 5
 RANGES = 64
-#: Sets of up to so many shingles are compared wherever they share one.
-SMALL_SET = 20
+#: Sets of up to so many shingles share a list with every set that is similar enough.
+SMALL_SET = 80
 SKETCH = 128
 #: The estimate from ``SKETCH`` values is this far below the truth about once in 10^10 times.
 ESTIMATE_MARGIN = 0.25
@@ -63,25 +65,30 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> _HALF))
 
 
-def list_keys(values: np.ndarray) -> list[int]:
+def list_keys(values: np.ndarray, percent: int) -> list[int]:
     """The inverted lists that a set of shingle hashes belongs to.
 
-    Each range retains its lowest value, or the next one if it has none, and
-    every list stands for the values that three ranges retain. Two documents
-    that share little but a passage seldom agree on three. Small sets, where
-    chance weighs more, are also listed under each of their values.
+    Similar sets share at least ``percent`` in a hundred of the larger one, so
+    the lowest values of both, one more than either may lack, have one in
+    common. Small sets, and all that can be similar to one, are listed so.
+
+    In larger sets each range retains its lowest value, or the next one if it
+    has none, and every list stands for the values that three ranges retain.
+    Two documents that share little but a passage seldom agree on three.
     """
     if not len(values):
         return []
-    at = np.searchsorted(values, np.arange(RANGES, dtype=np.uint64) << _RANGE_BITS) % len(values)
-    triples = values[at][_TRIPLES] * _WEIGHTS[:3]
-    keys = triples.sum(axis=1, dtype=np.uint64) * _MIX
-    if len(values) <= SMALL_SET:
-        keys = np.concatenate([keys, values])
+    keys = values[:0]
+    if percent * len(values) <= 100 * SMALL_SET:
+        keys = values[:(100 - percent) * len(values) // 100 + 1]
+    if len(values) > SMALL_SET:
+        at = np.searchsorted(values, np.arange(RANGES, dtype=np.uint64) << _RANGE_BITS) % len(values)
+        triples = values[at][_TRIPLES] * _WEIGHTS[:3]
+        keys = np.concatenate([keys, triples.sum(axis=1, dtype=np.uint64) * _MIX])
     return np.unique(keys).view(np.int64).tolist()
 
 
-def _summaries(documents: DataFrame) -> DataFrame:
+def _summaries(documents: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, digest of the shingle set, and list keys of each document."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,7 +96,7 @@ def _summaries(documents: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 values = shingles(text)
-                rows.append((doc_id, len(values), xxhash.xxh3_128_digest(values.tobytes()), list_keys(values)))
+                rows.append((doc_id, len(values), xxhash.xxh3_128_digest(values.tobytes()), list_keys(values, percent)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "keys"])
 
     return documents.select("doc_id", "text").mapInPandas(
@@ -284,7 +291,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the group.
     """
     checkpoint_root(documents.sparkSession)
-    summaries = _summaries(documents).checkpoint()
+    summaries = _summaries(documents, percent).checkpoint()
 
     # Equal sets are linked at once, and one document stands for each.
     classes = (summaries.where("n_shingles > 0").groupBy("digest")

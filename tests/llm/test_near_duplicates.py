@@ -1,7 +1,9 @@
 import random
 import re
 
-from restorekit.llm.near_duplicates import connected_components, near_duplicates
+import numpy as np
+
+from restorekit.llm.near_duplicates import connected_components, list_keys, near_duplicates
 
 
 def _shingles(text):
@@ -53,6 +55,16 @@ def test_repeated_rows_beside_a_near_copy_each_keep_one_row(spark):
     assert got == [(1, 1)] * 2 + [(2, 1)] * 3 + [(3, 3)]
 
 
+def test_small_sets_share_a_list_with_every_similar_set():
+    cases = [(11342, 3, 18, 3)]  # a pair whose lowest values in fixed ranges agree too seldom
+    cases += [(n, n // 8, n - n // 4, n // 8) for n in range(1, 107)] + [(n, 0, n, n // 3) for n in range(1, 81)]
+    for seed, only_a, shared, only_b in cases:
+        values = np.random.RandomState(seed).randint(0, 1 << 64, only_a + shared + only_b, np.uint64)
+        a, b = np.sort(values[:only_a + shared]), np.sort(values[only_a:])
+        assert 4 * shared >= 3 * len(values)
+        assert set(list_keys(a, 75)) & set(list_keys(b, 75))
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     random.Random(1).shuffle(chain)

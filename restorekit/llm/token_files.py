@@ -9,6 +9,7 @@ says where each document lies.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,17 +28,43 @@ from restorekit.session import checkpoint_root
 
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_tokens", pa.int64())])
 
-class IdEncoder:
-    """Encodes texts as ids in binary form, in as few bytes an id as the vocabulary allows."""
+#: White space before a space or line break. Without it, no token crosses the border before any space or line break,
+#: and what lies on one side has no influence on the ids of the other.
+_GAP = re.compile(r"\s[ \n]")
 
-    def __init__(self, tokenizer: Tokenizer):
+
+class IdEncoder(dict):
+    """Encodes texts as ids in binary form, in as few bytes an id as the vocabulary allows.
+
+    The tokenizer sees each word once; its ids are remembered by the word, up to
+    ``remembered`` words, after which the memory starts anew. A word here is
+    what lies between two spaces, or a line break and what follows it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, remembered: int = 1_000_000, longest: int = 64):
+        super().__init__()
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.tokenizer = tokenizer
+        self.tokenizer, self.remembered, self.longest = tokenizer, remembered, longest
         self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def __call__(self, text: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word if word.startswith("\n") else " " + word)
+        if len(word) <= self.longest:
+            if len(self) >= self.remembered:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` from the tokenizer itself."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def __call__(self, text: str) -> bytes:
+        if _GAP.search(text):
+            return self.encode(text)
+        first, *words = text.replace("\n", " \n").split(" ")
+        return self.encode(first) + b"".join(map(self.__getitem__, words))
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> IdEncoder:

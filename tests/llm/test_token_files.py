@@ -1,10 +1,11 @@
 import os
+import random
 import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from restorekit.llm.token_files import TokenFile, read_token_files, write_token_files
+from restorekit.llm.token_files import IdEncoder, TokenFile, read_token_files, write_token_files
 
 
 def test_documents_come_back_in_order(documents, odd_texts, tokenizers, tmp_path):
@@ -28,3 +29,13 @@ def test_documents_come_back_in_order(documents, odd_texts, tokenizers, tmp_path
 def test_empty_table_writes_nothing(no_documents, tokenizers, tmp_path):
     files = write_token_files(no_documents, str(tmp_path / "none"), os.path.join(tokenizers, "byte_bpe_50k.json"))
     assert read_token_files(files, str(tmp_path / "none")).collect() == []
+
+
+def test_remembered_words_give_the_ids_of_whole_texts(tokenizers):
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    encoder, chance = IdEncoder(tokenizer, remembered=50, longest=5), random.Random(3)
+    for pieces in ([*"ab '.,\n"], [*" \n\t\xa0\x1c\x85\ra"], [*"aä日🙂 1."], ["<|endoftext|>", " ", "\n", "I'll", "'s", "\u3000"]):
+        for _ in range(300):
+            text = "".join(chance.choices(pieces, k=chance.randrange(30)))
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder(text), encoder.kind).tolist() == ids, repr(text)

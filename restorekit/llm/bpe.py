@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
@@ -95,6 +96,19 @@ def _encoder(path: str) -> TreeEncoder:
     return TreeEncoder(read_ranks(path))
 
 
+def in_slices(rows: Iterator[tuple[int, tuple]], columns: list[str], slice_tokens: int = 1_000_000) -> Iterator[pd.DataFrame]:
+    """Hand on ``rows``, each given with its number of tokens, as soon as they hold ``slice_tokens`` or more."""
+    held, size = [], 0
+    for n_tokens, row in rows:
+        held.append(row)
+        size += n_tokens + 10  # rows without tokens take room too
+        if size >= slice_tokens:
+            yield pd.DataFrame(held, columns=columns)
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns)
+
+
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     """The token ids of every row of ``documents`` (doc_id, text).
 
@@ -107,8 +121,14 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(ranks_path)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [encoder.encode(t or "") for t in batch["text"]]})
+
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                    ids = encoder.encode(text or "")
+                    yield len(ids), (doc_id, np.array(ids, np.int32))
+
+        return in_slices(rows(), ["doc_id", "ids"])
 
     return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids array<int>")
 
@@ -121,17 +141,20 @@ def check_round_trip(documents: DataFrame, ranks_path: str, with_ids: bool = Fal
     decoded bytes), and the ids themselves if asked for.
     """
 
-    width = 5 if with_ids else 4
+    columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(ranks_path)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text or "")
-                rows.append((doc_id, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
-                             hashlib.sha256(encoder.decode(ids)).hexdigest(), ids)[:width])
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][:width])
+
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                    ids = encoder.encode(text or "")
+                    digests = (hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                               hashlib.sha256(encoder.decode(ids)).hexdigest())
+                    yield len(ids), (doc_id, len(ids), *digests, *[np.array(ids, np.int32)] * with_ids)
+
+        return in_slices(rows(), columns)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return documents.select("doc_id", "text").mapInPandas(digest, schema + ", ids array<int>" * with_ids)

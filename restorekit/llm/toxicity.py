@@ -45,7 +45,7 @@ def units_of(word: str) -> list[str]:
 class WordValues(dict):
     """Values by word, filled in from the longest known unit of each word that comes up."""
 
-    def __init__(self, units: dict[str, float], other: float, remembered: int = 500_000):
+    def __init__(self, units: dict[str, float], other: float, remembered: int = 200_000):
         super().__init__()
         self.units, self.other, self.remembered = units, other, remembered
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from restorekit.llm.bpe import check_round_trip
 from restorekit.llm.chat import format_conversations, summarize_formatted
 from restorekit.llm.decontamination import find_contamination
+from restorekit.llm.languages import fit_languages, identify_languages
 from restorekit.llm.near_duplicates import near_duplicates
 from restorekit.llm.neighbours import nearest_neighbours
 from restorekit.llm.quality import score_quality
@@ -107,3 +108,10 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest vectors for every hundredth one."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the rows outside one of four folds."""
+    documents = read_table(spark, folder, "documents")
+    found = identify_languages(documents, fit_languages(documents.where(_fold(4) != 2)))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "accepted")

@@ -150,30 +150,45 @@ def database_scripts(commands: DataFrame) -> DataFrame:
                                       recovery_statement("last_name")).alias("script"))
 
 
-def write_scripts(documents: DataFrame, target: str, run: str) -> None:
-    """Write one text file per server and run under ``target``.
+def write_scripts(lines: DataFrame, target: str, run: str | None = None) -> None:
+    """Write one text file per server, and per ``run`` if one is named, from the rows of :func:`script_lines`.
 
-    Files land in ``server_name=<s>/run=<run>/``; every line ends with CR LF.
-    Earlier runs are kept, and rewriting a run replaces only that run's
-    files (dynamic partition overwrite).
+    Files land in ``<target>/server_name=<s>/run=<run>/``; every line ends with
+    CR LF.  Lines are sorted and written one by one, so no script has to fit in
+    memory.  Other servers' files and earlier runs are kept, and rewriting a run
+    replaces only that run's files (dynamic partition overwrite).
     """
-    (documents.select("server_name", F.lit(run).alias("run"), "script")
-     .repartition("server_name")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("lineSep", CRLF)
-     .partitionBy("server_name", "run")
-     .text(target))
+    # A column that cannot be NULL is written in the order given here, without another sort.
+    folders = {"server_name": F.coalesce("server_name", F.lit(""))} | ({"run": F.lit(run)} if run is not None else {})
+    (lines.select(*[column.alias(name) for name, column in folders.items()], "line_no", "line")
+     .repartition("server_name").sortWithinPartitions(*folders, "line_no").select(*folders, "line")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", CRLF)
+     .partitionBy(*folders).text(target))
 
 
-def read_scripts(spark, target: str) -> DataFrame:
+def read_scripts(spark, target: str, runs: bool = True) -> DataFrame:
     """Read script files back: ``(server_name, run, script)``, the script
-    being the file content without its final line break."""
-    files = (spark.read.schema("value string, server_name string, run string")
-             .text(target, wholetext=True))
+    being the file content without its final line break.  ``runs`` tells
+    whether the files were written for named runs."""
+    folders = ["server_name", *["run"] * runs]
+    files = spark.read.schema(", ".join(["value string", *[f"{name} string" for name in folders]])).text(target, wholetext=True)
     text = F.col("value")
     trimmed = F.when(F.endswith(text, F.lit(CRLF)), F.expr("left(value, length(value) - 2)")).otherwise(text)
-    return files.select("server_name", "run", trimmed.alias("script"))
+    return files.select(*folders, trimmed.alias("script"))
+
+
+def script_statements(scripts: DataFrame) -> DataFrame:
+    """The restore statements in ``scripts`` (server_name, script): server_name, database_key, step and restore_command.
+
+    Recovery statements are left out.  A statement may hold line breaks: it
+    ends where the next line follows its closing words.
+    """
+    blocks = scripts.select("server_name", F.explode(F.split("script", "(?:\r\n){3}-{8}")).alias("block"))
+    parts = F.split("block", "-{13}\r\n", 2)
+    named = blocks.where(F.size(parts) == 2).select("server_name", F.lower(parts[0]).alias("database_key"), parts[1].alias("body"))
+    lines = F.split("body", r"(?<=' WITH NORECOVERY(?:, REPLACE)?;)\r\n")
+    return (named.select("server_name", "database_key", F.posexplode(F.slice(lines, 1, F.size(lines) - 1)).alias("place", "restore_command"))
+            .select("server_name", "database_key", (F.col("place") + 1).alias("step"), "restore_command"))
 
 
 def publish_scripts(documents: DataFrame, places: DataFrame, target: str, run: str) -> DataFrame:

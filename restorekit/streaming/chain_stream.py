@@ -1,39 +1,43 @@
 """Keep restore chains and scripts current from a stream of log exports.
 
-Every micro-batch folds its completed backups into a compact per-database
-state (see :func:`restorekit.operators.chain.chain_state`), rebuilds the
-chains of the databases the batch touched, replaces those databases' rows
-in the chain table (rows that left a chain disappear), and, when asked,
-rewrites the script file of every server that gained a completed backup.
-
-State and chain table are versioned by batch id under the job's folder:
-batch ``n`` reads version ``n - 1`` and writes version ``n``, so replaying a
-batch after a failure rewrites the same version, and a restart continues
-from the streaming checkpoint.  No watermark is used: a full backup that
-arrives days late still resets its database's chain.  The state assumes a
-completed backup entry is final (a later export never turns it back into a
-failed or running one), which is how the log is written.
+Every micro-batch is merged into the job's own copy of the fleet log, which
+decides what the newest version of each entry is. What changed there is folded
+into a compact state (see :func:`restorekit.operators.chain.chain_state`), from
+which the chains are rebuilt, and, when asked, the script file of every server
+whose restore statements changed.
+
+A later export can take a backup back, for instance as failed. If that was the
+newest full or differential backup of its database, older backups count again.
+The state has forgotten them, so that database's state is built anew from the log.
+
+State and chain table are split into buckets of servers, and a batch reads and
+writes only those it touches. Batch ``n`` starts from the commits before ``n``,
+so replaying it after a failure gives the same tables. No watermark is used: a
+full backup that arrives days late still resets its database's chain.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from restorekit.functions.backup import is_backup_command
+from restorekit.functions.backup import DIFF, FULL
 from restorekit.functions.common import ntz
 from restorekit.operators import chain as chain_ops
 from restorekit.operators import scripts as script_ops
-from restorekit.operators.entries import (STATE_COLUMNS, DATABASE_KEY, classify_backups, completed_from_entries,
-                                          current_entries, with_database_key)
+from restorekit.operators.entries import (DATABASE_KEY, ENTRY_KEY, STATE_COLUMNS, classify_backups, completed_from_entries,
+                                          with_database_key)
 from restorekit.schemas import COMMAND_LOG
+from restorekit.session import checkpoint_root
 from restorekit.sources.command_log import conform_command_log
-from restorekit.streaming.log_ingest import MAX_FILE_AGE
+from restorekit.sources.part_table import PartTable
+from restorekit.streaming.log_ingest import MAX_FILE_AGE, log_table, merge_entries, server_part
 
 STATE_SCHEMA = StructType(
     [f for f in COMMAND_LOG.fields if f.name in STATE_COLUMNS]
@@ -43,12 +47,20 @@ STATE_FIELDS = STATE_SCHEMA.fieldNames()
 CHAIN_SCHEMA = StructType(STATE_SCHEMA.fields + [StructField("step", IntegerType(), True)])
 
 
+#: Servers are dealt over so many parts of the state and of the chain table.
+BUCKETS = 64
+
+
 @dataclass(frozen=True)
 class ChainStreamLayout:
     """Folders of one chain-maintenance job, all under ``root``."""
 
     root: str
 
+    @property
+    def log(self) -> str:
+        return f"{self.root}/log"
+
     @property
     def state(self) -> str:
         return f"{self.root}/state"
@@ -65,36 +77,14 @@ class ChainStreamLayout:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def version(self, table: str, batch_id: int) -> str:
-        return f"{table}/batch_id={batch_id}"
 
+def _bucket() -> Column:
+    return (F.crc32(F.col("server_name").cast("binary")) % BUCKETS).cast("string")
 
-def _classified_states(rows: DataFrame, include_copy_only: bool) -> DataFrame:
-    """Completed, classified entry states among log rows (any versions)."""
-    done = with_database_key(completed_from_entries(current_entries(rows, STATE_COLUMNS)))
-    return classify_backups(done, include_copy_only).select(*STATE_FIELDS)
-
-
-def fold_state(state: DataFrame | None, batch: DataFrame, include_copy_only: bool = True) -> DataFrame:
-    """``state(state ∪ batch)``.
-
-    The stored rows (completed entry states, with their export time) and the
-    batch's raw log rows are deduplicated together, so an entry takes its
-    newest version whichever side it comes from; then only rows that can
-    still matter for a chain are kept.
-    """
-    rows = batch.select(*STATE_COLUMNS)
-    if state is not None:
-        rows = state.select(*STATE_COLUMNS).unionByName(rows)
-    return chain_ops.chain_state(_classified_states(rows, include_copy_only)).select(*STATE_FIELDS)
 
-
-def _read_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
-def _write_version(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _buckets_of(log_parts: Iterable[str]) -> list[str]:
+    """The buckets of the servers in these parts of the log, whose names hold the checksum."""
+    return sorted({str(int(part.split(".")[1]) % BUCKETS) for part in log_parts})
 
 
 class ChainMaintainer:
@@ -102,63 +92,60 @@ class ChainMaintainer:
 
     def __init__(self, spark: SparkSession, layout: ChainStreamLayout, servers: DataFrame | None = None,
                  include_copy_only: bool = True, write_scripts: bool = False, maintain_chains: bool = True):
-        self.spark = spark
-        self.maintain_chains = maintain_chains or write_scripts
-        self.layout = layout
-        self.servers = servers
-        self.include_copy_only = include_copy_only
-        self.write_scripts = write_scripts
-
-    def _previous(self, table: str, schema: StructType, batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        return _read_version(self.spark, self.layout.version(table, batch_id - 1), schema)
+        self.layout, self.servers, self.include_copy_only = layout, servers, include_copy_only
+        self.maintain_chains, self.write_scripts = maintain_chains or write_scripts, write_scripts
+        self.log = log_table(spark, layout.log)
+        self.state = PartTable(spark, layout.state, STATE_SCHEMA)
+        self.chains = PartTable(spark, layout.chains, CHAIN_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch = conform_command_log(batch)
-        previous_state = self._previous(self.layout.state, STATE_SCHEMA, batch_id)
-        state_path = self.layout.version(self.layout.state, batch_id)
-        _write_version(fold_state(previous_state, batch, self.include_copy_only), state_path)
+        _, parts = merge_entries(self.log, conform_command_log(batch), batch_id)
+        buckets = _buckets_of(parts)
+        changed = self.log.read(parts, batch_id).where(F.col("settled") == -batch_id)
+        state = self._fold(self.state.read(buckets, batch_id - 1), changed, batch_id)
+        self.state.replace(state.withColumn("part", _bucket()), buckets, batch_id)
         if not self.maintain_chains:
             return
-        state = _read_version(spark, state_path, STATE_SCHEMA)
-
-        # Every database with a backup row in the batch may have a new chain.
-        touched = batch.where(is_backup_command() & F.col("database_name").isNotNull())
-        changed = with_database_key(touched).select(*DATABASE_KEY).distinct()
-        fresh = chain_ops.chain_rows(state.join(changed, DATABASE_KEY, "left_semi"))
-        fresh = fresh.select(*STATE_FIELDS, "step")
-        previous_chain = self._previous(self.layout.chains, CHAIN_SCHEMA, batch_id)
-        chains = fresh if previous_chain is None else (
-            previous_chain.join(changed, DATABASE_KEY, "left_anti").unionByName(fresh))
-        chain_path = self.layout.version(self.layout.chains, batch_id)
-        _write_version(chains, chain_path)
-
+        chains = chain_ops.chain_rows(self.state.read(buckets, batch_id)).select(*CHAIN_SCHEMA.fieldNames())
+        self.chains.replace(chains.withColumn("part", _bucket()), buckets, batch_id)
         if self.write_scripts:
-            self._rewrite_scripts(_read_version(spark, chain_path, CHAIN_SCHEMA),
-                                  self._servers_to_rewrite(fresh, previous_chain, changed))
-
-    @staticmethod
-    def _servers_to_rewrite(fresh: DataFrame, previous_chain: DataFrame | None, changed: DataFrame) -> DataFrame:
-        """Servers with a chain row more or less than before; failed, unfinished and repeated rows change none."""
-        if previous_chain is None:
-            return fresh.select("server_name").distinct()
-        row = [*DATABASE_KEY, "step", "id"]
-        before = previous_chain.join(changed, DATABASE_KEY, "left_semi")
-        return (fresh.join(before, row, "left_anti").select("server_name")
-                .union(before.join(fresh, row, "left_anti").select("server_name")).distinct())
-
-    def _rewrite_scripts(self, chains: DataFrame, servers_changed: DataFrame) -> None:
-        commands = script_ops.restore_commands(chains.join(servers_changed, "server_name", "left_semi"))
-        servers = self.servers if self.servers is not None else servers_changed.select(
-            "server_name", F.lit(None).cast("string").alias("service_name"))
-        targets = script_ops.script_targets(servers, servers_changed)
+            self._rewrite_scripts(self.chains.read(buckets, batch_id - 1), self.chains.read(buckets, batch_id))
+
+    def _classified(self, entries: DataFrame) -> DataFrame:
+        done = with_database_key(completed_from_entries(entries.select(*STATE_COLUMNS)))
+        return classify_backups(done, self.include_copy_only).select(*STATE_FIELDS)
+
+    def _fold(self, before: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The state after ``changed`` entries took the place of their earlier versions."""
+        new = self._classified(changed)
+        rows = before.join(changed.select(*ENTRY_KEY), ENTRY_KEY, "left_anti").unionByName(new)
+        # Of full and differential backups the state holds only those that bound a chain.
+        lost = (before.where(F.col("backup_type").isin(FULL, DIFF)).join(changed.select(*ENTRY_KEY), ENTRY_KEY, "left_semi")
+                .join(new, [*ENTRY_KEY, "database_key", "backup_type"], "left_anti").select(*DATABASE_KEY).distinct())
+        servers = [r.server for r in lost.select(server_part().alias("server")).distinct().collect()]
+        if servers:
+            parts = [p for p in self.log.folders(batch_id) if p.rsplit(".", 1)[0] in servers]
+            history = self._classified(self.log.read(parts, batch_id)).join(lost, DATABASE_KEY, "left_semi")
+            rows = rows.join(lost, DATABASE_KEY, "left_anti").unionByName(history.select(*STATE_FIELDS))
+        return chain_ops.chain_state(rows).select(*STATE_FIELDS)
+
+    def _rewrite_scripts(self, before: DataFrame, after: DataFrame) -> None:
+        """Write the script of every server whose statements differ between two states of its chains."""
+
+        def statements(chains: DataFrame, sign: int) -> DataFrame:
+            return script_ops.restore_commands(chains).select(
+                *DATABASE_KEY, "step", "database_name", F.sha2("restore_command", 256).alias("digest"), F.lit(sign).alias("sign"))
+
+        lines = [*DATABASE_KEY, "step", "database_name", "digest"]
+        servers = (statements(before, -1).union(statements(after, 1)).groupBy(*lines).agg(F.sum("sign").alias("more"))
+                   .where("more <> 0").select("server_name").distinct().checkpoint())
+        if servers.isEmpty():
+            return
+        known = self.servers if self.servers is not None else servers.withColumn("service_name", F.lit(None).cast("string"))
+        commands = script_ops.restore_commands(after.join(servers, "server_name", "left_semi"))
         generated = ntz(dt.datetime.now().replace(microsecond=0))
-        documents = script_ops.scripts(commands, targets, generated)
-        (documents.select("server_name", "script").repartition("server_name")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("lineSep", "\r\n").partitionBy("server_name").text(self.layout.scripts))
+        script_ops.write_scripts(script_ops.script_lines(commands, script_ops.script_targets(known, servers), generated),
+                                 self.layout.scripts)
 
 
 def start_chain_stream(spark: SparkSession, source: str, root: str, servers: DataFrame | None = None,
@@ -167,10 +154,11 @@ def start_chain_stream(spark: SparkSession, source: str, root: str, servers: Dat
                        schema: StructType = COMMAND_LOG, max_file_age: str = MAX_FILE_AGE) -> StreamingQuery:
     """Start the chain-maintenance stream over export files in ``source``.
 
-    State, chain table, scripts and the streaming checkpoint all live under
-    ``root``.  With ``maintain_chains`` off only the state is kept;
+    The log, state, chain table, scripts and streaming checkpoint all live
+    under ``root``.  With ``maintain_chains`` off only the state is kept;
     ``write_scripts`` also rewrites each changed server's script file.
     """
+    checkpoint_root(spark)
     layout = ChainStreamLayout(root)
     reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
@@ -182,28 +170,16 @@ def start_chain_stream(spark: SparkSession, source: str, root: str, servers: Dat
     return writer.start()
 
 
-def newest_version(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The newest batch version of a versioned table (state or chains)."""
-    versioned = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
-    everything = spark.read.schema(versioned).parquet(table)
-    newest = everything.agg(F.max("batch_id").alias("batch_id"))
-    return everything.join(newest, "batch_id", "left_semi").drop("batch_id")
-
-
 def read_state(spark: SparkSession, root: str) -> DataFrame:
     """The newest chain state of a job rooted at ``root``."""
-    return newest_version(spark, ChainStreamLayout(root).state, STATE_SCHEMA)
+    return PartTable(spark, ChainStreamLayout(root).state, STATE_SCHEMA).read()
 
 
 def read_chains(spark: SparkSession, root: str) -> DataFrame:
     """The newest chain table of a job rooted at ``root``."""
-    return newest_version(spark, ChainStreamLayout(root).chains, CHAIN_SCHEMA)
+    return PartTable(spark, ChainStreamLayout(root).chains, CHAIN_SCHEMA).read()
 
 
 def read_script_files(spark: SparkSession, root: str) -> DataFrame:
     """``(server_name, script)`` of the script files a job keeps current."""
-    files = (spark.read.schema("value string, server_name string")
-             .text(ChainStreamLayout(root).scripts, wholetext=True))
-    text = F.col("value")
-    trimmed = F.when(F.endswith(text, F.lit("\r\n")), F.expr("left(value, length(value) - 2)")).otherwise(text)
-    return files.select("server_name", trimmed.alias("script"))
+    return script_ops.read_scripts(spark, ChainStreamLayout(root).scripts, runs=False)

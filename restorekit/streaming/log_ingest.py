@@ -1,72 +1,72 @@
 """Upsert streamed log exports into the clean fleet log table.
 
 Each micro-batch keeps the latest version of every entry it carries, then
-merges those into the table partitions it touches: the table is partitioned
-by ``server_name`` and by a block of consecutive ids, so a batch rewrites
-only the few blocks its entries fall in, however large the table is.  A
-version older than the stored one never replaces it, no watermark drops late
-rows, and replaying a batch rewrites the same rows.
+merges those into the table parts it touches: a part holds a block of
+consecutive ids of one server, so a batch rewrites only the few blocks its
+entries fall in, however large the table is. The table switches to the merged
+parts at once (see :mod:`restorekit.sources.part_table`). A version older than
+the stored one never replaces it, no watermark drops late rows, and replaying a
+batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
-
 from pyspark.sql.types import LongType, StructField, StructType
 
 from restorekit.operators.entries import current_entries
 from restorekit.schemas import COMMAND_LOG
-from restorekit.session import checkpoint_root
 from restorekit.sources.command_log import CSV_OPTIONS, conform_command_log, export_schema
+from restorekit.sources.part_table import PartTable
 
 ID_BLOCK_BITS = 20
 #: A hundred years: a collector that was down for weeks still delivers all its files.
 MAX_FILE_AGE = "36500d"
-PARTITIONS = ["server_name", "id_block"]
-TABLE_SCHEMA = StructType(COMMAND_LOG.fields + [StructField("id_block", LongType(), True)])
+#: ``settled`` is minus the number of the commit that brought the entry's version:
+#: of two equal versions the greater one, which stays, is the one that was there before.
+TABLE_SCHEMA = StructType(COMMAND_LOG.fields + [StructField("settled", LongType(), True)])
+
+
+def log_table(spark: SparkSession, table: str) -> PartTable:
+    """The fleet log table in the folder ``table``."""
+    return PartTable(spark, table, TABLE_SCHEMA)
+
+
+def server_part() -> Column:
+    """The first half of a part's name: a readable form of the server's name, and its checksum."""
+    return F.concat_ws(".", F.regexp_replace("server_name", "[^A-Za-z0-9]", "_"), F.crc32(F.col("server_name").cast("binary")))
 
 
-def _with_block(df: DataFrame) -> DataFrame:
-    return df.withColumn("id_block", F.shiftright(F.col("id"), ID_BLOCK_BITS))
+def _part() -> Column:
+    return F.concat_ws(".", server_part(), F.shiftright("id", ID_BLOCK_BITS))
 
 
 def read_log_table(spark: SparkSession, table: str) -> DataFrame:
     """The fleet log table in the log's column order."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*COMMAND_LOG.fieldNames())
-
-
-def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(TABLE_SCHEMA).parquet(table)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise  # an unreadable table must not be taken for a new one
-
-
-def upsert_entries(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Merge a batch of log rows into ``table`` by ``(server_name, id)``."""
-    latest = _with_block(current_entries(batch, COMMAND_LOG.fieldNames()))
-    # Every id meets the comparison; with a filter on this side Spark reads only the touched partitions.
-    touched = latest.select(*PARTITIONS).distinct().where(F.col("id_block") >= -(1 << (63 - ID_BLOCK_BITS)))
-    stored = _existing(spark, table)
-    merged_input = latest
-    if stored is not None:
-        merged_input = latest.unionByName(stored.join(touched, PARTITIONS, "left_semi"))
-    checkpoint_root(spark)
-    # Cut the lineage from the table files before overwriting them.
-    merged = _with_block(current_entries(merged_input.drop("id_block"), COMMAND_LOG.fieldNames())).checkpoint()
-    (merged.repartition(*PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(table))
+    return log_table(spark, table).read().select(*COMMAND_LOG.fieldNames())
+
+
+def merge_entries(table: PartTable, batch: DataFrame, commit: int | None = None) -> tuple[int, list[str]]:
+    """Merge a batch of log rows into ``table`` by ``(server_name, id)``.
+
+    Returns the commit's number and the parts it touched.
+    """
+    parts = [r.part for r in batch.select(_part().alias("part")).distinct().collect()]
+    number = table.newest() + 1 if commit is None else commit
+    stored = table.read(parts, number - 1)
+    rows = stored.unionByName(batch.select(*COMMAND_LOG.fieldNames()).withColumn("settled", F.lit(-number).cast("long")))
+    table.replace(current_entries(rows, TABLE_SCHEMA.fieldNames()).withColumn("part", _part()), parts, number)
+    return number, parts
 
 
 def write_log_table(entries: DataFrame, table: str) -> DataFrame:
     """Write entry states as a new fleet log table and return it; an existing ``table`` is an error."""
-    (_with_block(entries).repartition(*PARTITIONS).write.partitionBy(*PARTITIONS).parquet(table))
+    new = log_table(entries.sparkSession, table)
+    if new.newest() >= 0:
+        raise ValueError(f"{table} already holds a log table")
+    new.replace(entries.select(*COMMAND_LOG.fieldNames()).withColumns({"settled": F.lit(0).cast("long"), "part": _part()}), [])
     return read_log_table(entries.sparkSession, table)
 
 
@@ -76,7 +76,7 @@ def load_exports(spark: SparkSession, exports: DataFrame, table: str) -> DataFra
     Loading the same exports again changes nothing, and a newer partial export
     leaves all other entries in place.
     """
-    upsert_entries(spark, exports, table)
+    merge_entries(log_table(spark, table), exports)
     return read_log_table(spark, table)
 
 
@@ -99,7 +99,8 @@ def start_log_ingest(spark: SparkSession, source: str, table: str, checkpoint: s
     reader = reader.options(**{**(CSV_OPTIONS if format == "csv" else {}), **(options or {})})
     schema = export_schema(columns) if columns else COMMAND_LOG
     stream = conform_command_log(reader.schema(schema).load(source), server_name)
-    writer = (stream.writeStream.foreachBatch(lambda df, _batch_id: upsert_entries(spark, df, table))
+    fleet_log = log_table(spark, table)
+    writer = (stream.writeStream.foreachBatch(lambda df, _batch_id: merge_entries(fleet_log, df) and None)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -130,18 +130,39 @@ def test_header_time_format(spark, moment, text):
 
 def test_write_and_read_back(spark, tmp_path):
     targets = _targets(spark, [("srv0", "MSSQLSERVER"), ("srv\\INST", "INST")], ["srv0", "srv\\INST"])
-    docs = scripts.scripts(_commands(spark), targets, F.lit("2024-03-31 00:00:00").cast("timestamp_ntz"))
-    target = str(tmp_path / "scripts")
-    scripts.write_scripts(docs, target, "20240331_000000")
-    scripts.write_scripts(docs, target, "20240401_000000")
-    scripts.write_scripts(docs.where("server_name = 'srv0'"), target, "20240401_000000")
+    generated = F.lit("2024-03-31 00:00:00").cast("timestamp_ntz")
+    lines, target = scripts.script_lines(_commands(spark), targets, generated), str(tmp_path / "scripts")
+    scripts.write_scripts(lines, target, "20240331_000000")
+    scripts.write_scripts(lines, target, "20240401_000000")
+    scripts.write_scripts(lines.where("server_name = 'srv0'"), target, "20240401_000000")
     back = {(r.server_name, r.run): r.script for r in scripts.read_scripts(spark, target).collect()}
-    expected = {r.server_name: r.script for r in docs.collect()}
+    expected = {r.server_name: r.script for r in scripts.scripts(_commands(spark), targets, generated).collect()}
     assert set(back) == {(s, run) for s in expected for run in ("20240331_000000", "20240401_000000")}
     assert all(back[(s, run)] == expected[s] for s, run in back)
     raw = (tmp_path / "scripts" / "server_name=srv0" / "run=20240331_000000")
-    text = "".join(p.read_text(newline="") for p in raw.glob("*.txt"))
-    assert text.endswith("WITH RECOVERY;\r\n") and "\r\n\r\n\r\n--------a" in text
+    assert "".join(p.read_bytes().decode() for p in raw.glob("*.txt")) == expected["srv0"] + "\r\n"
+
+
+def test_long_scripts_keep_their_line_order(spark, tmp_path):
+    # Lines of made-up text, delivered in a mixed order.
+    lines = spark.range(30_000).selectExpr("if(id % 3 = 0, 'a', 'b') as server_name", "cast((id * 7919) % 30000 as int) as line_no",
+                                           "concat('line ', (id * 7919) % 30000) as line")
+    scripts.write_scripts(lines.repartition(5), str(tmp_path / "long"))
+    for r in scripts.read_scripts(spark, str(tmp_path / "long"), runs=False).collect():
+        numbers = [int(line.split()[1]) for line in r.script.split("\r\n")]
+        assert numbers == sorted(numbers) and len(numbers) in (10_000, 20_000)
+
+
+def test_statements_are_read_back_from_scripts(spark):
+    # A made-up name and a statement with a line break, which must not end the statement.
+    rows = [("srv0", "odd ------ name", 1, "Odd ------ Name", "RESTORE DATABASE [x]\r\nFROM DISK = N'a.bak' WITH NORECOVERY, REPLACE;"),
+            ("srv0", "odd ------ name", 2, "Odd ------ Name", "RESTORE LOG [x] FROM DISK = N'b.trn' WITH NORECOVERY;"),
+            ("srv0", "z", 1, "z", "RESTORE DATABASE [z] FROM DISK = N'c.bak' WITH NORECOVERY, REPLACE;")]
+    commands = spark.createDataFrame(rows, "server_name string, database_key string, step int, database_name string, restore_command string")
+    documents = scripts.scripts(commands, _targets(spark, [("srv0", None), ("srv1", None)], ["srv0", "srv1"]),
+                                F.lit("2024-03-31 00:00:00").cast("timestamp_ntz"))
+    got = sorted(tuple(r) for r in scripts.script_statements(documents).collect())
+    assert got == sorted((r[0], r[1], r[2], r[4]) for r in rows)
 
 
 def test_backup_files_lists_stripes_in_order(spark):

@@ -136,12 +136,12 @@ def _count_words(labelled: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def _telling_units(words: DataFrame, share: float, max_units: int) -> set[str]:
+def _telling_units(words: DataFrame, share: float) -> set[str]:
     """Units that are toxic more often than chance explains, and longer units that refine them.
 
     A unit is telling if less than one in all units would reach its counts by
-    chance (Chernoff's bound for a share of ``share``). At most ``max_units``
-    of either sort are kept, the most telling and the most frequent first.
+    chance (Chernoff's bound for a share of ``share``). The texts that were
+    learned from bound how many units there are.
     """
     unit = F.explode(F.concat(F.array(F.concat("word", F.lit(WHOLE))),
                               F.transform(F.filter(F.array(*map(F.lit, STEMS)), lambda n: n < F.length("word")),
@@ -153,23 +153,21 @@ def _telling_units(words: DataFrame, share: float, max_units: int) -> set[str]:
     clean_part = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - rate) / (1 - share))).otherwise(0.0)
     tested = counts.where(rate > share).withColumn("bound", F.col("toxic") * F.log(rate / share) + clean_part)
     telling = {r.unit for r in tested.where(F.col("bound") > math.log(max(2, words.count())))
-               .orderBy(F.desc("bound"), "unit").limit(max_units).select("unit").collect()}
+               .select("unit").collect()}
 
     def refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[[any(u[:n] in telling for n in STEMS if n < len(u)) for u in batch["unit"]]]
 
-    finer = (counts.where("n >= 5").select("unit", "n").mapInPandas(refine, "unit string, n long")
-             .orderBy(F.desc("n"), "unit").limit(max_units).collect())
+    finer = (counts.where("n >= 5").select("unit").mapInPandas(refine, "unit string").collect())
     return telling | {r.unit for r in finer}
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 100_000, max_units: int = 20_000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 100_000) -> ToxicityModel:
     """Fit on ``documents`` (doc_id, text) that have a ``labels`` row (doc_id, label: 1 toxic, 0 clean).
 
-    Equal texts count once. At most about ``max_texts`` texts are learned from
-    and ``max_units`` units kept of each sort; both bound what is sent to every
-    task. Without both labels the model knows no unit and scores the share of
+    Equal texts count once. At most about ``max_texts`` texts are learned from,
+    which bounds what is sent to every task. Without both labels the model knows no unit and scores the share of
     label 1, or 0.5 without any label.
     """
     checkpoint_root(documents.sparkSession)
@@ -180,7 +178,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 100_0
         return ToxicityModel({}, 0.0, intercept=math.log((share + 0.01) / (1.01 - share)))
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by max_texts
     words = _count_words(labelled).checkpoint()
-    kept = _telling_units(words, texts[1] / sum(texts.values()), max_units)
+    kept = _telling_units(words, texts[1] / sum(texts.values()))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -18,7 +18,7 @@ per-block ``row_number`` plus the count of chain rows in earlier blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restorekit.functions.backup import DIFF, FULL, LOG, backup_type_order
@@ -162,47 +162,84 @@ def chain_state(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> DataFr
 
     Keeps rows where ``m`` is NULL (the database has no Full or Diff yet, so
     everything may still count), or ``id = f``, or ``id >= m``.  ``f`` and
-    ``m`` only grow as rows arrive, so a dropped row is never needed again:
-    ``state(state(A) + B) == state(A + B)`` for any split and order.
+    ``m`` only grow as backups are added, so a dropped row is never needed again:
+    ``state(state(A) + B) == state(A + B)`` for any split and order.  Only where
+    a backup of the state is taken back do dropped rows count again.
     """
-    bounded = select_with_bounds(classified, keys)
-    keep = (F.col("boundary_id").isNull() | (F.col("id") == F.col("full_id"))
-            | (F.col("id") >= F.col("boundary_id")))
-    return bounded.where(keep).drop(_BLOCK, "full_id", "boundary_id")
+    return _state_rows(classified, keys).drop(_BLOCK, "full_id", "boundary_id")
+
+
+def _state_rows(classified: DataFrame, keys: list[str]) -> DataFrame:
+    return select_with_bounds(classified, keys).where(
+        F.col("boundary_id").isNull() | (F.col("id") == F.col("full_id")) | (F.col("id") >= F.col("boundary_id")))
+
+
+def numbered_state(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> DataFrame:
+    """:func:`chain_state` with ``step``, which numbers the rows of databases that
+    have a full backup: those rows are their chains."""
+    return (number_rows(_state_rows(classified, keys), keys).withColumn("step", F.when(F.col("full_id").isNotNull(), F.col("step")))
+            .drop("full_id", "boundary_id"))
+
+
+def _smallest_ahead(df: DataFrame, keys: list[str], block: str, order: list[Column], values: dict[str, str]) -> DataFrame:
+    """For each new column the smallest ``values`` column among the row itself and
+    those before it in ``order``, within its group; NULL when there is none.
+
+    ``order`` descends, and so do the blocks.  Each block is sorted by itself and
+    starts from what the blocks before it hold, a small table, so no group is
+    gathered into one task.
+    """
+    before = Window.partitionBy(*keys).orderBy(F.desc(block)).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    per_block = df.groupBy(*keys, block).agg(*[F.min(value).alias(f"_seed_{out}") for out, value in values.items()])
+    seeds = per_block.select(*keys, block, *[F.min(f"_seed_{out}").over(before).alias(f"_seed_{out}") for out in values])
+    return (df.join(seeds, [*keys, block])
+            .withColumns({out: F.least(F.min(value).over(within), F.col(f"_seed_{out}")) for out, value in values.items()})
+            .drop(*[f"_seed_{out}" for out in values]))
 
 
 def restore_chain_as_of(classified: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The chain of each database as it stood at each requested point.
 
-    Each distinct ``(server_name, as_of)`` request sees that server's
-    completed backups with ``end_time <= as_of``.  Only full and differential
-    backups decide a request's ``f`` and ``m``, so only those rows are paired
-    with requests.  Each database's requests (a short list: one per request
-    on its server) are then attached to its rows as an array, joined on
-    ``(database, block)``, and each row keeps the requests whose chain it is
-    in; no row is paired with requests it does not belong to.
+    Each distinct ``(server_name, as_of)`` request sees that server's completed
+    backups with ``end_time <= as_of``.  A server's requests are numbered in time
+    order.  From one request to the next, ``f`` and ``m`` can only grow, so the
+    requests whose chain holds a backup follow one another: from the first that
+    sees it to the last before ``m`` (for a full backup: ``f``) passes its id.
+    Two sorted passes find both ends, one by time and one by id.  Only then is a
+    row repeated for its requests and joined with the rest of its columns.
     """
-    keyed = _with_block(_keyed(classified))
-    requests = snapshots.select("server_name", "as_of").distinct()
-    per_request = (keyed.where(_is_full_or_diff())
-                   .join(requests, "server_name")
-                   .where(F.col("end_time") <= F.col("as_of"))
-                   .groupBy(*DATABASE_KEY, "as_of")
-                   .agg(F.max(F.when(_is_full(), F.col("id"))).alias("full_id"),
-                        F.max("id").alias("boundary_id"))
-                   .where(F.col("full_id").isNotNull()))
-    per_database = (per_request.groupBy(*DATABASE_KEY)
-                    .agg(F.collect_list(F.struct("as_of", "full_id", "boundary_id")).alias("_requests")))
-    blocks = keyed.select(*DATABASE_KEY, _BLOCK).distinct().join(per_database, DATABASE_KEY)
-    matched = keyed.join(blocks, [*DATABASE_KEY, _BLOCK]).withColumn(
-        "_request", F.explode(F.filter(
-            "_requests",
-            lambda r: (F.col("end_time") <= r["as_of"])
-            & ((F.col("id") == r["full_id"]) | (F.col("id") >= r["boundary_id"])))))
-    rows = matched.select(*[c for c in keyed.columns if c != _BLOCK],
-                          F.col("_request.as_of").alias("as_of"),
-                          F.col("_request.full_id").alias("full_id"),
-                          F.col("_request.boundary_id").alias("boundary_id"))
+    by_time = Window.partitionBy("server_name").orderBy("as_of")
+    requests = (snapshots.where("as_of is not null").select("server_name", "as_of").distinct()
+                .withColumn("request", F.row_number().over(by_time)))
+
+    marks = requests.select("server_name", F.col("as_of").alias("time"), "request")
+    slim = _keyed(classified).select(*DATABASE_KEY, "id", "backup_type", F.col("end_time").alias("time"))
+    timed = slim.unionByName(marks, allowMissingColumns=True).withColumn("day", F.to_date("time"))
+    # At equal times the request comes first: it sees the backup.
+    seen = (_smallest_ahead(timed, ["server_name"], "day", [F.desc("time"), F.desc_nulls_last("request")], {"first": "request"})
+            .where("request is null and first is not null").select(*DATABASE_KEY, "id", "backup_type", "first"))
+
+    so_far = Window.partitionBy(*DATABASE_KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
+    bounds = (seen.where(_is_full_or_diff()).groupBy(*DATABASE_KEY, "first")
+              .agg(F.max(F.when(_is_full(), F.col("id"))).alias("f"), F.max("id").alias("m"))
+              .select(*DATABASE_KEY, "first", F.max("f").over(so_far).alias("f"), F.max("m").over(so_far).alias("m")))
+    passed = bounds.select(*DATABASE_KEY, F.explode(F.array(
+        F.struct(F.col("m").alias("id"), F.col("first").alias("m_passes"), F.lit(None).cast("int").alias("f_passes")),
+        F.struct(F.col("f").alias("id"), F.lit(None).cast("int").alias("m_passes"), F.col("first").alias("f_passes")))).alias("bound"))
+    marked = seen.unionByName(passed.select(*DATABASE_KEY, "bound.*").where("id is not null"), allowMissingColumns=True)
+    # At equal ids the backup comes first: a bound passes only smaller ids.
+    spans = _smallest_ahead(_with_block(marked), DATABASE_KEY, _BLOCK, [F.desc("id"), F.desc_nulls_last("first")],
+                            {"m_end": "m_passes", "f_end": "f_passes"}).where("first is not null")
+
+    limits = (bounds.where("f is not null").groupBy(*DATABASE_KEY).agg(F.min("first").alias("restorable"))
+              .join(requests.groupBy("server_name").agg(F.max("request").alias("newest")), "server_name"))
+    end = F.when(_is_full(), F.col("f_end")).otherwise(F.col("m_end")) - 1
+    held = (spans.join(limits, DATABASE_KEY)
+            .select("server_name", "id", F.greatest("first", "restorable").alias("start"), F.coalesce(end, "newest").alias("end"))
+            .where(F.col("start") <= F.col("end"))
+            .select("server_name", "id", F.explode(F.sequence("start", "end")).alias("request")))
+    rows = (_keyed(classified).join(held, ["server_name", "id"]).join(requests, ["server_name", "request"]).drop("request"))
     return number_rows(rows, ["server_name", "as_of", "database_key"])
 
 
@@ -216,7 +253,7 @@ def chain_to_moment(chain: DataFrame, classified: DataFrame) -> DataFrame:
     their log backup row by row.
     """
     keys = ["server_name", "as_of", "database_key"]
-    requests = chain.select(*keys, "boundary_id").distinct()
+    requests = chain.where(_is_full_or_diff()).groupBy(*keys).agg(F.max("id").alias("boundary_id"))
     block, own = F.shiftright("id", 10), F.shiftright("boundary_id", 10)
     logs = _keyed(classified).where(F.col("backup_type") == LOG).withColumn("_part", block)
     newest = logs.groupBy(*DATABASE_KEY, "_part").agg(F.max("end_time").alias("_newest"))

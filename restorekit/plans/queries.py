@@ -17,7 +17,7 @@ from restorekit.functions.common import ntz
 from restorekit.functions.paths import BACKUP_DIR, ERROR_LOG
 from restorekit.operators import audit, chain, entries, gaps, locations, presence, reports, retention, scripts
 from restorekit.session import checkpoint_root, work_dir
-from restorekit.sources.script_share import list_share
+from restorekit.sources.script_share import list_share, share_address
 from restorekit.sources.tables import read_table
 from restorekit.streaming.log_ingest import load_exports, write_log_table
 
@@ -51,8 +51,8 @@ def _chain_rows(spark, tables_dir, include_copy_only=True):
     return chain.chain_rows(_classified(spark, tables_dir, include_copy_only, shared=True))
 
 
-def _commands(spark, tables_dir, shared=False):
-    commands = scripts.restore_commands(_chain_rows(spark, tables_dir))
+def _commands(spark, tables_dir, shared=False, include_copy_only=True):
+    commands = scripts.restore_commands(_chain_rows(spark, tables_dir, include_copy_only))
     return _materialized(spark, commands) if shared else commands
 
 
@@ -141,9 +141,9 @@ def restore_chain_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- restore statements and scripts ----------------------------------------
 
-def restore_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def restore_commands(spark: SparkSession, tables_dir: str, include_copy_only: bool = True) -> DataFrame:
     """Every chain row with its restore statement."""
-    return _commands(spark, tables_dir).select(
+    return _commands(spark, tables_dir, include_copy_only=include_copy_only).select(
         "server_name", "database_key", "step", "id", "database_name", "backup_type", "restore_command")
 
 
@@ -154,16 +154,16 @@ def _server_targets(spark, tables_dir, commands):
 
 
 def restore_script_lines(spark: SparkSession, tables_dir: str,
-                         generated_at: dt.datetime = REPORT_TIME) -> DataFrame:
+                         generated_at: dt.datetime = REPORT_TIME, include_copy_only: bool = True) -> DataFrame:
     """Each server's restore script as numbered lines."""
-    commands = _commands(spark, tables_dir, shared=True)
+    commands = _commands(spark, tables_dir, True, include_copy_only)
     return scripts.script_lines(commands, _server_targets(spark, tables_dir, commands), ntz(generated_at))
 
 
 def restore_scripts(spark: SparkSession, tables_dir: str,
-                    generated_at: dt.datetime = REPORT_TIME) -> DataFrame:
+                    generated_at: dt.datetime = REPORT_TIME, include_copy_only: bool = True) -> DataFrame:
     """One restore script document per server."""
-    commands = _commands(spark, tables_dir, shared=True)
+    commands = _commands(spark, tables_dir, True, include_copy_only)
     return scripts.scripts(commands, _server_targets(spark, tables_dir, commands), ntz(generated_at))
 
 
@@ -441,8 +441,7 @@ def script_cleanup_impact(spark: SparkSession, tables_dir: str, root: str = SHAR
 def write_cleanup_list(spark: SparkSession, share: str, target: str, now: dt.datetime) -> DataFrame:
     """List the files below ``share`` and write those past their retention to
     ``target``, for the cleanup job to delete; nothing is deleted here."""
-    root = share.rstrip("/") + "/"
-    retention.expired_script_files(list_share(spark, share), root, now).write.parquet(target)
+    retention.expired_script_files(list_share(spark, share), share_address(share), now).write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -74,7 +75,8 @@ class PartTable:
         written = {part for f in self._files(f"{self.root}/{folder}") for part in re.findall(r"/part=([^/]+)/", f)}
         kept = {part: place for part, place in current.items() if part not in set(parts)}
         kept |= {part: f"{folder}/part={part}" for part in written}
-        (self.spark.createDataFrame(sorted(kept.items()), _LIST).coalesce(1)
+        names = pa.table({"part": pa.array(kept.keys(), pa.string()), "folder": pa.array(kept.values(), pa.string())})
+        (self.spark.createDataFrame(names).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/commits/commit={number}"))
         self._read_last = number, kept
         return number

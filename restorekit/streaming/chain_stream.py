@@ -2,16 +2,16 @@
 
 Every micro-batch is merged into the job's own copy of the fleet log, which
 decides what the newest version of each entry is. What changed there is folded
-into a compact state (see :func:`restorekit.operators.chain.chain_state`), from
-which the chains are rebuilt, and, when asked, the script file of every server
-whose restore statements changed.
+into the chain table, which keeps only the backups that can still matter (see
+:func:`restorekit.operators.chain.chain_state`); when asked, the script file of
+every server whose restore statements changed is written anew.
 
 A later export can take a backup back, for instance as failed. If that was the
 newest full or differential backup of its database, older backups count again.
-The state has forgotten them, so that database's state is built anew from the log.
+The table has forgotten them, so that database's rows are built anew from the log.
 
-State and chain table are split into buckets of servers, and a batch reads and
-writes only those it touches. Batch ``n`` starts from the commits before ``n``,
+The chain table is split into buckets of servers, and a batch reads and writes
+only those it touches. Batch ``n`` starts from the commits before ``n``,
 so replaying it after a failure gives the same tables. No watermark is used: a
 full backup that arrives days late still resets its database's chain.
 """
@@ -44,10 +44,11 @@ STATE_SCHEMA = StructType(
     + [StructField("database_key", StringType(), True), StructField("backup_type", StringType(), True)])
 STATE_FIELDS = STATE_SCHEMA.fieldNames()
 
+#: A database that has a full backup needs no other rows than those of its chain. The rest wait for one, without a step.
 CHAIN_SCHEMA = StructType(STATE_SCHEMA.fields + [StructField("step", IntegerType(), True)])
 
 
-#: Servers are dealt over so many parts of the state and of the chain table.
+#: Servers are dealt over so many parts of the chain table.
 BUCKETS = 64
 
 
@@ -61,10 +62,6 @@ class ChainStreamLayout:
     def log(self) -> str:
         return f"{self.root}/log"
 
-    @property
-    def state(self) -> str:
-        return f"{self.root}/state"
-
     @property
     def chains(self) -> str:
         return f"{self.root}/chains"
@@ -91,32 +88,28 @@ class ChainMaintainer:
     """The per-batch work of the chain stream (used through ``foreachBatch``)."""
 
     def __init__(self, spark: SparkSession, layout: ChainStreamLayout, servers: DataFrame | None = None,
-                 include_copy_only: bool = True, write_scripts: bool = False, maintain_chains: bool = True):
+                 include_copy_only: bool = True, write_scripts: bool = False):
         self.layout, self.servers, self.include_copy_only = layout, servers, include_copy_only
-        self.maintain_chains, self.write_scripts = maintain_chains or write_scripts, write_scripts
+        self.write_scripts = write_scripts
         self.log = log_table(spark, layout.log)
-        self.state = PartTable(spark, layout.state, STATE_SCHEMA)
         self.chains = PartTable(spark, layout.chains, CHAIN_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         _, parts = merge_entries(self.log, conform_command_log(batch), batch_id)
         buckets = _buckets_of(parts)
+        before = self.chains.read(buckets, batch_id - 1)
         changed = self.log.read(parts, batch_id).where(F.col("settled") == -batch_id)
-        state = self._fold(self.state.read(buckets, batch_id - 1), changed, batch_id)
-        self.state.replace(state.withColumn("part", _bucket()), buckets, batch_id)
-        if not self.maintain_chains:
-            return
-        chains = chain_ops.chain_rows(self.state.read(buckets, batch_id)).select(*CHAIN_SCHEMA.fieldNames())
-        self.chains.replace(chains.withColumn("part", _bucket()), buckets, batch_id)
+        rows = chain_ops.numbered_state(self._fold(before.drop("step"), changed, batch_id))
+        self.chains.replace(rows.select(*CHAIN_SCHEMA.fieldNames(), _bucket().alias("part")), buckets, batch_id)
         if self.write_scripts:
-            self._rewrite_scripts(self.chains.read(buckets, batch_id - 1), self.chains.read(buckets, batch_id))
+            self._rewrite_scripts(before.where("step is not null"), self.chains.read(buckets, batch_id).where("step is not null"))
 
     def _classified(self, entries: DataFrame) -> DataFrame:
         done = with_database_key(completed_from_entries(entries.select(*STATE_COLUMNS)))
         return classify_backups(done, self.include_copy_only).select(*STATE_FIELDS)
 
     def _fold(self, before: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
-        """The state after ``changed`` entries took the place of their earlier versions."""
+        """The backups that can matter after ``changed`` entries took the place of their earlier versions."""
         new = self._classified(changed)
         rows = before.join(changed.select(*ENTRY_KEY), ENTRY_KEY, "left_anti").unionByName(new)
         # Of full and differential backups the state holds only those that bound a chain.
@@ -127,7 +120,7 @@ class ChainMaintainer:
             parts = [p for p in self.log.folders(batch_id) if p.rsplit(".", 1)[0] in servers]
             history = self._classified(self.log.read(parts, batch_id)).join(lost, DATABASE_KEY, "left_semi")
             rows = rows.join(lost, DATABASE_KEY, "left_anti").unionByName(history.select(*STATE_FIELDS))
-        return chain_ops.chain_state(rows).select(*STATE_FIELDS)
+        return rows
 
     def _rewrite_scripts(self, before: DataFrame, after: DataFrame) -> None:
         """Write the script of every server whose statements differ between two states of its chains."""
@@ -149,21 +142,19 @@ class ChainMaintainer:
 
 
 def start_chain_stream(spark: SparkSession, source: str, root: str, servers: DataFrame | None = None,
-                       include_copy_only: bool = True, write_scripts: bool = False, maintain_chains: bool = True,
-                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       include_copy_only: bool = True, write_scripts: bool = False, available_now: bool = True, max_files_per_trigger: int | None = None,
                        schema: StructType = COMMAND_LOG, max_file_age: str = MAX_FILE_AGE) -> StreamingQuery:
     """Start the chain-maintenance stream over export files in ``source``.
 
-    The log, state, chain table, scripts and streaming checkpoint all live
-    under ``root``.  With ``maintain_chains`` off only the state is kept;
-    ``write_scripts`` also rewrites each changed server's script file.
+    The log, the chain table, scripts and the streaming checkpoint all live
+    under ``root``.  ``write_scripts`` also rewrites each changed server's script file.
     """
     checkpoint_root(spark)
     layout = ChainStreamLayout(root)
     reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    handler = ChainMaintainer(spark, layout, servers, include_copy_only, write_scripts, maintain_chains)
+    handler = ChainMaintainer(spark, layout, servers, include_copy_only, write_scripts)
     writer = (reader.load(source).writeStream.foreachBatch(handler)
               .option("checkpointLocation", layout.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -171,13 +162,13 @@ def start_chain_stream(spark: SparkSession, source: str, root: str, servers: Dat
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
-    """The newest chain state of a job rooted at ``root``."""
-    return PartTable(spark, ChainStreamLayout(root).state, STATE_SCHEMA).read()
+    """The newest chain state of a job rooted at ``root``: every backup that can still matter for a chain."""
+    return PartTable(spark, ChainStreamLayout(root).chains, CHAIN_SCHEMA).read().drop("step")
 
 
 def read_chains(spark: SparkSession, root: str) -> DataFrame:
-    """The newest chain table of a job rooted at ``root``."""
-    return PartTable(spark, ChainStreamLayout(root).chains, CHAIN_SCHEMA).read()
+    """The newest restore chains of a job rooted at ``root``."""
+    return PartTable(spark, ChainStreamLayout(root).chains, CHAIN_SCHEMA).read().where("step is not null")
 
 
 def read_script_files(spark: SparkSession, root: str) -> DataFrame:

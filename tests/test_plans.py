@@ -51,3 +51,9 @@ def test_dedupe_shuffle_is_computed_once(spark, data_dir):
 def test_share_reports_do_not_shuffle_the_listing(spark, data_dir):
     plan = _plan(queries.expired_script_files(spark, os.path.join(data_dir, "sf0.001")))
     assert "Exchange" not in plan
+
+
+def test_requested_moments_meet_backups_in_sorted_passes(spark, data_dir):
+    df = queries.restore_chain_as_of(spark, os.path.join(data_dir, "sf0.001"))
+    joins = [line for line in _plan(df).splitlines() if "Join" in line]
+    assert joins and not any("<=" in line or ">=" in line or "NestedLoop" in line for line in joins)

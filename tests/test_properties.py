@@ -1,12 +1,12 @@
 """Properties of the chain rule over random histories."""
 
+import datetime as dt
 import random
 
 from hypothesis import given, settings, strategies as st
 
 from restorekit.operators import chain, entries
-from restorekit.streaming.chain_stream import fold_state
-from tests.conftest import history_rows, log_frame
+from tests.conftest import BASE_TIME, history_rows, log_frame
 
 TOKENS = ["F", "D", "L", "Fc", "Lc", "U", "X", "F!", "L?", "D~"]
 histories = st.lists(st.sampled_from(TOKENS), min_size=1, max_size=8).map(" ".join)
@@ -69,12 +69,15 @@ def test_state_fold_law(spark, history, cut, rnd):
     def as_set(df):
         return sorted(tuple(r) for r in df.select("server_name", "id").collect())
 
-    whole = fold_state(None, log_frame(spark, rows))
-    folded = fold_state(fold_state(None, log_frame(spark, first)), log_frame(spark, second))
+    def classified(part):
+        done = entries.completed_backups(log_frame(spark, part))
+        return entries.with_database_key(entries.classify_backups(done)).drop("backup_type_order")
+
+    whole = chain.chain_state(classified(rows))
+    folded = chain.chain_state(chain.chain_state(classified(first)).unionByName(classified(second)))
     assert as_set(folded) == as_set(whole)
-    classified = entries.classify_backups(entries.completed_backups(log_frame(spark, rows)))
     from_state = sorted((r.id, r.step) for r in chain.restore_chain(folded).collect())
-    direct = sorted((r.id, r.step) for r in chain.restore_chain(classified).collect())
+    direct = sorted((r.id, r.step) for r in chain.restore_chain(classified(rows)).collect())
     assert from_state == direct
 
 
@@ -90,3 +93,32 @@ def test_random_fleet_against_brute_force(spark):
     for r in _chain(spark, rows):
         got.setdefault(r[1], []).append(r[3])
     assert got == {k: v for k, v in expected.items() if v}
+
+
+def test_chains_at_random_moments_against_brute_force(spark):
+    rnd = random.Random(11)
+    rows = []
+    for number in range(8):
+        history = " ".join(rnd.choice(["F", "D", "L", "L", "U"]) for _ in range(12))
+        # Ids far apart lie in several blocks; end times need not follow the ids.
+        found = [list(r) for r in history_rows(history, f"db{number}", server=f"srv{number % 2}", first_id=100 * number + 1)]
+        for row in found:
+            row[1] = row[1] * 400_000
+            row[14] = BASE_TIME + dt.timedelta(hours=rnd.randrange(60))
+        rows += map(tuple, found)
+    moments = {(f"srv{rnd.randrange(3)}", BASE_TIME + dt.timedelta(hours=rnd.randrange(-2, 65))) for _ in range(25)}
+    classified = entries.classify_backups(entries.completed_backups(log_frame(spark, rows))).cache()
+    known = [(r.server_name, r.database_name, r.id, r.backup_type, r.end_time) for r in classified.collect()]
+    expected = set()
+    for server, moment in moments:
+        for name in {k[1] for k in known if k[0] == server}:
+            seen = sorted((i, kind) for s, n, i, kind, end in known if s == server and n == name and end <= moment)
+            fulls = [i for i, kind in seen if kind == "Full"]
+            if fulls:
+                bound = max(i for i, kind in seen if kind in ("Full", "Diff"))
+                chosen = [i for i, _ in seen if i == fulls[-1] or i >= bound]
+                expected |= {(server, moment, name, step, i) for step, i in enumerate(chosen, 1)}
+    snapshots = spark.createDataFrame([*moments, *list(moments)[:3], ("srv0", None)], "server_name string, as_of timestamp_ntz")
+    got = chain.restore_chain_as_of(classified, snapshots)
+    rows = [(r.server_name, r.as_of, r.database_key, r.step, r.id) for r in got.collect()]
+    assert len(rows) == len(expected) > 50 and set(rows) == expected

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from restorekit.operators.entries import current_entries
+from restorekit.plans.queries import write_cleanup_list
 from restorekit.schemas import COMMAND_LOG
 from restorekit.sources import command_log as cl
 from restorekit.sources.script_share import list_share
@@ -91,3 +92,27 @@ def test_current_entries_ties_resolve_to_the_most_finished(spark):
     for order in ([tuple(unfinished), rows[0]], [rows[0], tuple(unfinished)]):
         got = current_entries(log_frame(spark, order)).first()
         assert got.end_time == rows[0][14]
+
+
+def test_folders_of_any_name_are_listed(spark, tmp_path):
+    share = tmp_path / "a share"
+    names = ["plain", "with space", "ümlaut", "x#y", "50%20off", "q?"]
+    for name in names:
+        (share / name / "DatabaseRestore").mkdir(parents=True)
+        (share / name / "DatabaseRestore" / f"{name} 1.txt").write_text(name)
+    for root in (str(share), f"file:{share}", f"file://{share}/"):
+        got = {r.path: r.length for r in list_share(spark, root).collect()}
+        assert got == {f"file:{share}/{name}/DatabaseRestore/{name} 1.txt": len(name.encode()) for name in names}
+
+
+def test_cleanup_list_names_expired_scripts_and_deletes_nothing(spark, tmp_path):
+    now = dt.datetime(2024, 3, 31)
+    files = {name: tmp_path / "share" / "srv 0" / "DatabaseRestore" / name for name in ("srv 0_old.txt", "srv 0_new.txt")}
+    for days, path in zip((5, 1), files.values(), strict=True):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("x")
+        written = (now - dt.timedelta(days=days)).replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (written, written))
+    listed = write_cleanup_list(spark, str(tmp_path / "share"), str(tmp_path / "expired"), now)
+    assert [r.path for r in listed.collect()] == [f"file:{files['srv 0_old.txt']}"]
+    assert all(path.exists() for path in files.values())

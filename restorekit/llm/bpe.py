@@ -127,6 +127,7 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
                 for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                     ids = encoder.encode(text or "")
                     yield len(ids), (doc_id, np.array(ids, np.int32))
+                del batch
 
         return in_slices(rows(), ["doc_id", "ids"])
 
@@ -153,6 +154,7 @@ def check_round_trip(documents: DataFrame, ranks_path: str, with_ids: bool = Fal
                     digests = (hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
                                hashlib.sha256(encoder.decode(ids)).hexdigest())
                     yield len(ids), (doc_id, len(ids), *digests, *[np.array(ids, np.int32)] * with_ids)
+                del batch
 
         return in_slices(rows(), columns)
 

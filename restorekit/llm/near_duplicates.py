@@ -98,6 +98,7 @@ def _summaries(documents: DataFrame, percent: int) -> DataFrame:
                 values = shingles(text)
                 rows.append((doc_id, len(values), xxhash.xxh3_128_digest(values.tobytes()), list_keys(values, percent)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "keys"])
+            del batch
 
     return documents.select("doc_id", "text").mapInPandas(
         summarize, "doc_id long, n_shingles long, digest binary, keys array<long>")
@@ -108,6 +109,7 @@ def _shingle_sets(documents: DataFrame) -> DataFrame:
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "values": [shingles(t).tobytes() for t in batch["text"]]})
+            del batch
 
     return documents.select("doc_id", "text").mapInPandas(expand, "doc_id long, values binary")
 

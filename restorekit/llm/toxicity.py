@@ -33,6 +33,9 @@ WHOLE = "$"
 PRIOR = 0.5
 
 
+# Batches of texts take much room, so each one is let go of before the next is read (``del batch``).
+
+
 def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
@@ -200,6 +203,7 @@ def _calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
         for batch in batches:
             scanned = [model.scan(text, values) for text in batch["text"]]
             yield pd.DataFrame({"reach": [n * math.exp(-max((v for _, _, v in found), default=0.0)) for n, found in scanned]})
+            del batch
 
     reach = labelled.where("label = 0").select("text").mapInPandas(best, "reach double").agg(F.avg("reach")).first()[0]
     model.scale = 1 / max(reach or 1.0, 1e-9)
@@ -209,6 +213,7 @@ def _calibrate(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
         for batch in batches:
             each = [model.evidence(*model.scan(text, values)) for text in batch["text"]]
             yield pd.DataFrame({"label": batch["label"], "evidence": np.round(np.minimum(each, 50), 1)})
+            del batch
 
     bins = (labelled.select("text", "label").mapInPandas(weigh, "label int, evidence double")
             .groupBy("label", "evidence").count().collect())  # 501 values of evidence for each label at most
@@ -244,6 +249,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                                if model.surprise(n_words, p[2]) >= -math.log(0.05)]
                 rows.append((doc_id, model.score(model.evidence(n_words, found)), significant))
             yield pd.DataFrame(rows, columns=["doc_id", "score", "passages"])
+            del batch
 
     return documents.select("doc_id", "text").mapInPandas(
         score, "doc_id long, score double, passages array<struct<start: int, end: int, value: double>>")
@@ -256,5 +262,6 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
         values = WordValues(model.units, model.other)
         for batch in batches:
             yield batch[[model.score(model.evidence(*model.scan(text, values))) < threshold for text in batch["text"]]]
+            del batch
 
     return documents.mapInPandas(keep, documents.schema)

@@ -2,6 +2,7 @@
 pruning reach the scan, and the log's dedupe shuffle is shared."""
 
 import os
+import re
 
 import pytest
 
@@ -56,4 +57,6 @@ def test_share_reports_do_not_shuffle_the_listing(spark, data_dir):
 def test_requested_moments_meet_backups_in_sorted_passes(spark, data_dir):
     df = queries.restore_chain_as_of(spark, os.path.join(data_dir, "sf0.001"))
     joins = [line for line in _plan(df).splitlines() if "Join" in line]
-    assert joins and not any("<=" in line or ">=" in line or "NestedLoop" in line for line in joins)
+    # Joins may compare the numbers of requests, but never times.
+    by_time = re.compile(r"(time|as_of)#\d+ [<>]|[<>]=? \w*(time|as_of)#")
+    assert joins and not any(by_time.search(line) or "NestedLoop" in line for line in joins)

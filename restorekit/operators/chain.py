@@ -25,7 +25,7 @@ from restorekit.functions.backup import DIFF, FULL, LOG, backup_type_order
 from restorekit.operators.entries import DATABASE_KEY, with_database_key
 
 BLOCK_BITS = 20
-_BLOCK = "_blk"
+BLOCK = "_blk"
 
 CHAIN_COLUMNS = ["server_name", "database_key", "step", "id", "database_name",
                  "backup_type", "backup_type_order", "command", "end_time"]
@@ -38,7 +38,7 @@ def _keyed(df: DataFrame) -> DataFrame:
 def _with_block(df: DataFrame) -> DataFrame:
     # Never NULL, so joins on the block infer no extra filter and every
     # branch reading the same input stays identical (its shuffle is reused).
-    return df.withColumn(_BLOCK, F.coalesce(F.shiftright(F.col("id"), BLOCK_BITS), F.lit(0)))
+    return df.withColumn(BLOCK, F.coalesce(F.shiftright(F.col("id"), BLOCK_BITS), F.lit(0)))
 
 
 def _is_full():
@@ -61,11 +61,11 @@ def database_bounds(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> Da
 
 
 def _block_bounds(blocked: DataFrame, keys: list[str]) -> DataFrame:
-    per_block = (blocked.groupBy(*keys, _BLOCK)
+    per_block = (blocked.groupBy(*keys, BLOCK)
                  .agg(F.max(F.when(_is_full(), F.col("id"))).alias("_bf"),
                       F.max(F.when(_is_full_or_diff(), F.col("id"))).alias("_bm")))
     whole = Window.partitionBy(*keys)
-    return per_block.select(*keys, _BLOCK,
+    return per_block.select(*keys, BLOCK,
                             F.max("_bf").over(whole).alias("full_id"),
                             F.max("_bm").over(whole).alias("boundary_id"))
 
@@ -74,21 +74,22 @@ def select_with_bounds(classified: DataFrame, keys: list[str] = DATABASE_KEY) ->
     """Every row with its database's ``full_id`` and ``boundary_id`` (and
     the internal block column), joined on ``(database, block)``."""
     blocked = _with_block(_keyed(classified))
-    return blocked.join(_block_bounds(blocked, keys), [*keys, _BLOCK])
+    return blocked.join(_block_bounds(blocked, keys), [*keys, BLOCK])
 
 
-def number_rows(df: DataFrame, keys: list[str], out: str = "step") -> DataFrame:
-    """Number each group's rows 1, 2, ... in id order without gathering a
-    group into one task (ids must be unique within a group)."""
-    if _BLOCK not in df.columns:
+def number_rows(df: DataFrame, keys: list[str], out: str = "step", order: str = "id") -> DataFrame:
+    """Number each group's rows 1, 2, ... in the ``order`` of a column that is
+    unique within a group, without gathering a group into one task.  Another
+    column than the id needs its own blocks, which ascend with it."""
+    if BLOCK not in df.columns:
         df = _with_block(df)
-    counts = df.groupBy(*keys, _BLOCK).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, _BLOCK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys, _BLOCK).orderBy("id")
-    return (df.join(offsets, [*keys, _BLOCK])
+    counts = df.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, BLOCK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, BLOCK).orderBy(order)
+    return (df.join(offsets, [*keys, BLOCK])
             .withColumn(out, (F.col("_offset") + F.row_number().over(within)).cast("int"))
-            .drop("_offset", _BLOCK))
+            .drop("_offset", BLOCK))
 
 
 def previous_marked_id(df: DataFrame, keys: list[str], marked: str, out: str = "prev_id") -> DataFrame:
@@ -99,15 +100,15 @@ def previous_marked_id(df: DataFrame, keys: list[str], marked: str, out: str = "
     group's earlier blocks (a small per-block table), so no group is
     gathered into one task.
     """
-    blocked = df if _BLOCK in df.columns else _with_block(df)
+    blocked = df if BLOCK in df.columns else _with_block(df)
     marked_id = F.when(F.col(marked), F.col("id"))
-    per_block = blocked.groupBy(*keys, _BLOCK).agg(F.max(marked_id).alias("_block_max"))
-    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    seeds = per_block.select(*keys, _BLOCK, F.max("_block_max").over(earlier).alias("_seed"))
-    before = Window.partitionBy(*keys, _BLOCK).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    return (blocked.join(seeds, [*keys, _BLOCK])
+    per_block = blocked.groupBy(*keys, BLOCK).agg(F.max(marked_id).alias("_block_max"))
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    seeds = per_block.select(*keys, BLOCK, F.max("_block_max").over(earlier).alias("_seed"))
+    before = Window.partitionBy(*keys, BLOCK).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    return (blocked.join(seeds, [*keys, BLOCK])
             .withColumn(out, F.coalesce(F.max(marked_id).over(before), F.col("_seed")))
-            .drop(_BLOCK, "_seed"))
+            .drop(BLOCK, "_seed"))
 
 
 def chain_rows(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> DataFrame:
@@ -166,7 +167,7 @@ def chain_state(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> DataFr
     ``state(state(A) + B) == state(A + B)`` for any split and order.  Only where
     a backup of the state is taken back do dropped rows count again.
     """
-    return _state_rows(classified, keys).drop(_BLOCK, "full_id", "boundary_id")
+    return _state_rows(classified, keys).drop(BLOCK, "full_id", "boundary_id")
 
 
 def _state_rows(classified: DataFrame, keys: list[str]) -> DataFrame:
@@ -181,7 +182,7 @@ def numbered_state(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> Dat
             .drop("full_id", "boundary_id"))
 
 
-def _smallest_ahead(df: DataFrame, keys: list[str], block: str, order: list[Column], values: dict[str, str]) -> DataFrame:
+def smallest_ahead(df: DataFrame, keys: list[str], block: str, order: list[Column], values: dict[str, str]) -> DataFrame:
     """For each new column the smallest ``values`` column among the row itself and
     those before it in ``order``, within its group; NULL when there is none.
 
@@ -217,7 +218,7 @@ def restore_chain_as_of(classified: DataFrame, snapshots: DataFrame) -> DataFram
     slim = _keyed(classified).select(*DATABASE_KEY, "id", "backup_type", F.col("end_time").alias("time"))
     timed = slim.unionByName(marks, allowMissingColumns=True).withColumn("day", F.to_date("time"))
     # At equal times the request comes first: it sees the backup.
-    seen = (_smallest_ahead(timed, ["server_name"], "day", [F.desc("time"), F.desc_nulls_last("request")], {"first": "request"})
+    seen = (smallest_ahead(timed, ["server_name"], "day", [F.desc("time"), F.desc_nulls_last("request")], {"first": "request"})
             .where("request is null and first is not null").select(*DATABASE_KEY, "id", "backup_type", "first"))
 
     so_far = Window.partitionBy(*DATABASE_KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
@@ -229,7 +230,7 @@ def restore_chain_as_of(classified: DataFrame, snapshots: DataFrame) -> DataFram
         F.struct(F.col("f").alias("id"), F.lit(None).cast("int").alias("m_passes"), F.col("first").alias("f_passes")))).alias("bound"))
     marked = seen.unionByName(passed.select(*DATABASE_KEY, "bound.*").where("id is not null"), allowMissingColumns=True)
     # At equal ids the backup comes first: a bound passes only smaller ids.
-    spans = _smallest_ahead(_with_block(marked), DATABASE_KEY, _BLOCK, [F.desc("id"), F.desc_nulls_last("first")],
+    spans = smallest_ahead(_with_block(marked), DATABASE_KEY, BLOCK, [F.desc("id"), F.desc_nulls_last("first")],
                             {"m_end": "m_passes", "f_end": "f_passes"}).where("first is not null")
 
     limits = (bounds.where("f is not null").groupBy(*DATABASE_KEY).agg(F.min("first").alias("restorable"))

@@ -13,7 +13,7 @@ only concatenates the finished blocks of its databases.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restorekit.functions.backup import file_char, recovery_statement, restore_command
@@ -210,15 +210,20 @@ def publish_scripts(documents: DataFrame, places: DataFrame, target: str, run: s
 _BACKUP_FILE = r"(?i)(DISK|URL) *= *N?'((?:[^']++|'')*+)'"
 
 
-def backup_files(chain: DataFrame) -> DataFrame:
-    """One row for each file that the ``command`` of a chain row names, in order.
+def named_files(command="command") -> Column:
+    """The ``device`` and ``file`` of everything that a backup command is written to, in order.
 
-    The device ``NUL`` stores nothing and is left out; a command without a
-    file gives no row.
+    The device ``NUL`` stores nothing and is left out.
     """
-    found = F.arrays_zip(F.regexp_extract_all("command", F.lit(_BACKUP_FILE), F.lit(1)).alias("device"),
-                         F.regexp_extract_all("command", F.lit(_BACKUP_FILE), F.lit(2)).alias("file"))
-    stored = F.filter(found, lambda f: F.upper(f["file"]) != "NUL")
-    return (chain.select("server_name", "database_key", "step", "id", F.posexplode(stored).alias("place", "found"))
-            .select("server_name", "database_key", "step", "id", (F.col("place") + 1).alias("file_no"),
-                    F.upper("found.device").alias("device"), F.replace("found.file", F.lit("''"), F.lit("'")).alias("file")))
+    found = F.arrays_zip(F.regexp_extract_all(command, F.lit(_BACKUP_FILE), F.lit(1)).alias("device"),
+                         F.regexp_extract_all(command, F.lit(_BACKUP_FILE), F.lit(2)).alias("file"))
+    return F.transform(F.filter(found, lambda f: F.upper(f["file"]) != "NUL"), lambda f: F.struct(
+        F.upper(f["device"]).alias("device"), F.replace(f["file"], F.lit("''"), F.lit("'")).alias("file")))
+
+
+def backup_files(chain: DataFrame, *extra: str) -> DataFrame:
+    """One row for each file that the ``command`` of a chain row names, in order,
+    with the ``extra`` columns of its row.  A command without a file gives no row."""
+    keys = ["server_name", "database_key", "step", "id"]
+    return (chain.select(*keys, *extra, F.posexplode(named_files()).alias("place", "found"))
+            .select(*keys, (F.col("place") + 1).alias("file_no"), "found.device", "found.file", *extra))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from restorekit.functions.common import ntz
 from restorekit.functions.paths import BACKUP_DIR, ERROR_LOG
-from restorekit.operators import audit, chain, entries, gaps, locations, presence, reports, retention, scripts
+from restorekit.operators import (audit, chain, cleanups, entries, gaps, locations, log_positions, moves, presence, reports,
+                                  retention, scripts)
 from restorekit.session import checkpoint_root, work_dir
 from restorekit.sources.script_share import list_share, share_address
 from restorekit.sources.tables import read_table
@@ -23,6 +24,7 @@ from restorekit.streaming.log_ingest import load_exports, write_log_table
 
 REPORT_TIME = dt.datetime(2024, 3, 31)
 SHARE_ROOT = "file:/mnt/sqlbackup/"
+TAIL_DIR = "D:\\TailLog\\"
 CUSTOM_SCRIPT_DIR = "C:\\RestoreScripts\\"
 
 
@@ -448,3 +450,57 @@ def write_cleanup_list(spark: SparkSession, share: str, target: str, now: dt.dat
 def restore_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every backup file a full-fleet restore would read, all stripes included."""
     return scripts.backup_files(restore_chain(spark, tables_dir))
+
+
+def deleted_chain_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that restore scripts still name although a logged cleanup has deleted them."""
+    files = scripts.backup_files(restore_chain(spark, tables_dir), "end_time")
+    return cleanups.deleted_files(files, cleanups.completed_cleanups(_log(spark, tables_dir)))
+
+
+# --- restores proven by log positions ----------------------------------------
+
+def _positioned(spark, tables_dir, include_copy_only=True):
+    completed = entries.completed_backups(_log(spark, tables_dir))
+    backups = log_positions.positioned_backups(completed, read_table(spark, tables_dir, "backup_sets"), include_copy_only)
+    return _materialized(spark, log_positions.with_reach(_materialized(spark, backups)))
+
+
+def proven_restore_plan(spark: SparkSession, tables_dir: str, include_copy_only: bool = True) -> DataFrame:
+    """Per database, the statements that restore it as far as its log positions allow."""
+    backups = _positioned(spark, tables_dir, include_copy_only)
+    plans = _materialized(spark, log_positions.restore_plans(backups))
+    return log_positions.with_statements(plans, _log(spark, tables_dir), backups).select(
+        "server_name", "database_key", "step", "id", "backup_type", "last_lsn", "restore_command")
+
+
+def restorable_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spans of time to which each database can be restored."""
+    return log_positions.restorable_windows(_positioned(spark, tables_dir))
+
+
+def standby_catch_up_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statements that bring a standby, last restored at an earlier moment, up to date."""
+    backups = _positioned(spark, tables_dir)
+    plans = _materialized(spark, log_positions.restore_plans(backups))
+    standbys = log_positions.standby_positions(backups, plans, read_table(spark, tables_dir, "snapshots"))
+    steps = log_positions.catch_up_plans(backups, plans, _materialized(spark, standbys))
+    return log_positions.with_statements(_materialized(spark, steps), _log(spark, tables_dir), backups).select(
+        "server_name", "as_of", "database_key", "step", "id", "method", "restore_command")
+
+
+def planned_move_scripts(spark: SparkSession, tables_dir: str, target: str | None = None,
+                         run_at: dt.datetime = REPORT_TIME, tail_dir: str = TAIL_DIR) -> DataFrame:
+    """Write each server's script for a planned move below ``target`` and return the files read back,
+    with the databases that they leave out.  Without ``target`` a new folder under the shared
+    checkpoint folder is used.  Nothing is backed up or restored."""
+    backups = _positioned(spark, tables_dir)
+    log = _log(spark, tables_dir)
+    plans = log_positions.with_statements(_materialized(spark, log_positions.restore_plans(backups)), log, backups, replace=False)
+    states = _materialized(spark, entries.backup_entries(log).where("database_name is not null").drop("command"))
+    movable = _materialized(spark, moves.movable_databases(states, _materialized(spark, plans)))
+    target = target or work_dir(spark, "move-scripts")
+    run = run_at.strftime("%Y%m%d_%H%M%S")
+    scripts.write_scripts(moves.move_lines(movable, tail_dir, run), target, run)
+    written = scripts.read_scripts(spark, target).where(F.col("run") == run)
+    return moves.left_out(movable).join(written, "server_name").select("server_name", "left_out", "script")

@@ -54,7 +54,9 @@ def current_entries(log: DataFrame, columns: list[str] | None = None,
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
     if with_changes:
-        everything = F.struct(*[F.col(c) for c in log.columns if c not in ENTRY_KEY])
+        # A digest of all columns, NULL told from every text, so that rows are compared without moving them.
+        texts = F.struct(*[F.col(c).cast("string") for c in log.columns if c not in ENTRY_KEY])
+        everything = F.sha2(F.to_json(texts, {"ignoreNullFields": "false"}), 256)
         aggs.append(F.min(everything).alias("_lo"))
         aggs.append(F.max(everything).alias("_hi"))
     grouped = log.groupBy(*ENTRY_KEY).agg(*aggs)
@@ -62,7 +64,7 @@ def current_entries(log: DataFrame, columns: list[str] | None = None,
     if with_versions:
         out.append(F.col("versions"))
     if with_changes:
-        out.append((~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("changed"))
+        out.append((F.col("_lo") != F.col("_hi")).alias("changed"))
     return grouped.select(*out)
 
 

@@ -319,3 +319,18 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
               .select("digest", F.coalesce("component", "doc_id").alias("component")))
     return summaries.join(groups, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of every group of near duplicates among ``docs``, that with the smallest doc_id (null last).
+
+    All columns are kept, whatever their names. A doc_id can repeat or be null, so
+    rows are told apart by numbers of their own, which a checkpoint keeps from
+    changing. Of repeated rows one stays; rows without words all stay.
+    """
+    checkpoint_root(docs.sparkSession)
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("doc")).checkpoint()
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row_id")
+    kept = (groups.join(rows.select("row_id", "doc.doc_id"), "row_id").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")).select("first.row_id"))
+    return rows.join(kept, "row_id", "left_semi").select("doc.*")

@@ -104,12 +104,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, rela
     Both tables have vec_id and embedding. Shards and blocks of queries keep
     their sizes as the tables grow, and every block meets every shard. Vectors
     that are null or zero or hold null or infinite values take no part, nor do
-    other columns; vectors of different lengths never meet. A query has fewer
+    other columns; vectors of different lengths never meet. A vec_id that repeats
+    among the queries is asked once, with its smallest vector; one that repeats among
+    the vectors is found once for each of its rows. A query has fewer
     rows if there are fewer candidates. With an empty table there are none.
 
     Returns query_id, rank (from 1), vec_id and score (the distance), ties to the smaller vec_id.
     """
-    vectors, queries = usable_vectors(vectors), usable_vectors(queries)
+    vectors = usable_vectors(vectors)
+    queries = usable_vectors(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // query_rows))
 

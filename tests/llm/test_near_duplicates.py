@@ -2,8 +2,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from restorekit.llm.near_duplicates import connected_components, list_keys, near_duplicates
+from restorekit.llm.near_duplicates import connected_components, keep_one_of_each_group, list_keys, near_duplicates
 
 
 def _shingles(text):
@@ -92,3 +93,15 @@ def test_a_large_group_beside_others_just_below_the_threshold(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame).collect()}
     assert got == _expected(rows)
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(7, text, 1), (3, text + " ", 2), (None, text, 3), (3, text, 4), (5, "other words stand here alone", 5),
+            (5, None, 6), (None, "", 7), (None, "", 8)]
+    # The table has columns with the names that the grouping uses.
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_id long").withColumn("component_id", F.lit(1)).coalesce(1)
+    kept = keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.row_id for r in kept.collect()) == [2, 5, 6, 7, 8]
+    assert keep_one_of_each_group(docs.limit(0)).collect() == []

@@ -24,6 +24,13 @@ def test_equals_comparing_all_vectors(spark):
     assert found == {i: _exact(good, i, 5) for i, _ in good if i % 10 == 0}
 
 
+def test_repeated_queries_are_asked_once(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(8)], "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(0, [0.0, 1.0]), (0, [0.0, 1.0]), (0, [7.0, 1.0])], vectors.schema)
+    found = nearest_neighbours(vectors, queries, k=4).orderBy("rank").collect()
+    assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found] == [(0, i, i, float(i)) for i in range(1, 5)]
+
+
 def test_relaxed_search_finds_most(spark):
     chance = np.random.default_rng(2)
     vectors, ids = chance.normal(size=(2000, 6)), np.arange(2000)

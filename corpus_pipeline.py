@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from restorekit.llm.bpe import check_round_trip
 from restorekit.llm.decontamination import drop_contaminated
-from restorekit.llm.near_duplicates import near_duplicates
+from restorekit.llm.near_duplicates import keep_one_of_each_group
 from restorekit.llm.queries import tokenizer_file
 from restorekit.llm.secrets import redact_secrets
 from restorekit.llm.toxicity import drop_toxic, fit_toxicity
-from restorekit.session import checkpoint_root, work_dir
+from restorekit.session import work_dir
 from restorekit.sources.tables import read_table
 
 
@@ -26,18 +26,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_toxic(docs, fit_toxicity(docs, labels))
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group of near duplicates, that with the smallest doc_id.
-
-    A doc_id can repeat or be null, so rows are told apart by numbers of their
-    own, which the checkpoint keeps from changing.
-    """
-    checkpoint_root(spark)
-    rows = docs.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_id")
-    kept = (groups.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")).select("first.row_id"))
-    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of every group of near duplicates, that with the smallest doc_id."""
+    return keep_one_of_each_group(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +49,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", remove_toxic),
-    ("near duplicates", keep_one_of_each_group),
+    ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", remove_benchmark_passages),
     ("secrets", redact),
     ("byte-level BPE", encode),

@@ -3,7 +3,9 @@
 One hash function orders the shingles of all documents. Inverted lists bring
 documents together: short ones by so many of their lowest hashes that similar
 ones always share a list, longer ones by the lowest hash that they retain in
-each of ``RANGES`` ranges. The lowest hashes of two documents' union
+each of ``RANGES`` ranges. Short ones are listed by shingles that many of them
+have only where they have too few others, so that a common phrase does not bring
+all its documents together. The lowest hashes of two documents' union
 estimate their similarity and filter the pairs; whole shingle sets decide.
 
 Groups are found without looking at all pairs of a list. First every document
@@ -31,6 +33,8 @@ WORDS = 5
 RANGES = 64
 #: Sets of up to so many shingles share a list with every set that is similar enough.
 SMALL_SET = 80
+#: Shingles that more small sets than this have are common.
+COMMON = 50
 SKETCH = 128
 #: The estimate from ``SKETCH`` values is this far below the truth about once in 10^10 times.
 ESTIMATE_MARGIN = 0.25
@@ -65,12 +69,19 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> _HALF))
 
 
-def list_keys(values: np.ndarray, percent: int) -> list[int]:
+def _is_small(n: int, percent: int) -> bool:
+    """Whether sets of ``n`` shingles are small, or can be similar to one that is."""
+    return percent * n <= 100 * SMALL_SET
+
+
+def list_keys(values: np.ndarray, percent: int, common: np.ndarray | None = None) -> list[int]:
     """The inverted lists that a set of shingle hashes belongs to.
 
     Similar sets share at least ``percent`` in a hundred of the larger one, so
     the lowest values of both, one more than either may lack, have one in
-    common. Small sets, and all that can be similar to one, are listed so.
+    common. Small sets, and all that can be similar to one, are listed so. This
+    holds for any order that is the same for all sets: the set's ``common``
+    values, given in theirs, come after all others.
 
     In larger sets each range retains its lowest value, or the next one if it
     has none, and every list stands for the values that three ranges retain.
@@ -79,8 +90,9 @@ def list_keys(values: np.ndarray, percent: int) -> list[int]:
     if not len(values):
         return []
     keys = values[:0]
-    if percent * len(values) <= 100 * SMALL_SET:
-        keys = values[:(100 - percent) * len(values) // 100 + 1]
+    if _is_small(len(values), percent):
+        ordered = values if common is None else np.concatenate([values[~np.isin(values, common)], common])
+        keys = ordered[:(100 - percent) * len(values) // 100 + 1]
     if len(values) > SMALL_SET:
         at = np.searchsorted(values, np.arange(RANGES, dtype=np.uint64) << _RANGE_BITS) % len(values)
         triples = values[at][_TRIPLES] * _WEIGHTS[:3]
@@ -89,14 +101,15 @@ def list_keys(values: np.ndarray, percent: int) -> list[int]:
 
 
 def _summaries(documents: DataFrame, percent: int) -> DataFrame:
-    """doc_id, n_shingles, digest of the shingle set, and list keys of each document."""
+    """doc_id, n_shingles and digest of the shingle set of each document, with the list keys of large sets and all of small ones."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 values = shingles(text)
-                rows.append((doc_id, len(values), xxhash.xxh3_128_digest(values.tobytes()), list_keys(values, percent)))
+                listed = values.view(np.int64).tolist() if _is_small(len(values), percent) else list_keys(values, percent)
+                rows.append((doc_id, len(values), xxhash.xxh3_128_digest(values.tobytes()), listed))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "keys"])
             del batch
 
@@ -104,6 +117,27 @@ def _summaries(documents: DataFrame, percent: int) -> DataFrame:
         summarize, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
+def _keyed(classes: DataFrame, percent: int) -> DataFrame:
+    """doc_id, n and key for every list that a document of ``classes`` belongs to."""
+    is_small = percent * F.col("n") <= 100 * SMALL_SET
+    small = classes.where(is_small).select("doc_id", "n", "keys")
+    held = small.select("doc_id", F.explode("keys").alias("value"))
+    common = held.groupBy("value").agg(F.count("*").alias("sets")).where(F.col("sets") > COMMON)
+    # The rarest comes first.
+    last = held.join(common, "value").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "value")))["value"].alias("common"))
+
+    def list_small(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["keys"] = [list_keys(values.view(np.uint64), percent, None if rest is None else rest.view(np.uint64))
+                             for values, rest in zip(batch["keys"], batch["common"], strict=True)]
+            yield batch[["doc_id", "n", "keys"]]
+
+    relisted = small.join(last, "doc_id", "left").mapInPandas(list_small, "doc_id long, n long, keys array<long>")
+    return classes.where(~is_small).select("doc_id", "n", "keys").union(relisted).select(
+        "doc_id", "n", F.explode("keys").alias("key"))
+
+
 def _shingle_sets(documents: DataFrame) -> DataFrame:
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -298,7 +332,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     # Equal sets are linked at once, and one document stands for each.
     classes = (summaries.where("n_shingles > 0").groupBy("digest")
                .agg(F.min("doc_id").alias("doc_id"), F.min_by("keys", "doc_id").alias("keys"), F.min("n_shingles").alias("n")))
-    keyed = classes.select("doc_id", "n", F.explode("keys").alias("key"))
+    keyed = _keyed(classes, percent)
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
     lists = keyed.join(shared.select("key", "first"), "key").checkpoint()
 

@@ -4,7 +4,8 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from restorekit.llm.near_duplicates import connected_components, keep_one_of_each_group, list_keys, near_duplicates
+from restorekit.llm.near_duplicates import (COMMON, _keyed, _summaries, connected_components, keep_one_of_each_group, list_keys,
+                                            near_duplicates)
 
 
 def _shingles(text):
@@ -66,6 +67,16 @@ def test_small_sets_share_a_list_with_every_similar_set():
         assert set(list_keys(a, 75)) & set(list_keys(b, 75))
 
 
+def test_a_common_phrase_does_not_bring_short_texts_together(spark):
+    phrase = " ".join(f"phrase{n}" for n in range(24))
+    rows = [(i, " ".join(f"word{i}x{n}" for n in range(30)) + " " + phrase) for i in range(3 * COMMON)]
+    rows.append((1000, rows[7][1] + " end"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    lists = _keyed(_summaries(frame, 75).withColumnRenamed("n_shingles", "n"), 75).groupBy("key").count()
+    assert lists.agg(F.max("count")).first()[0] == 2
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame).collect()} == {i: i for i, _ in rows} | {1000: 7}
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     random.Random(1).shuffle(chain)

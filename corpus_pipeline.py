@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restorekit.llm import near_duplicates
 from restorekit.llm.bpe import check_round_trip
 from restorekit.llm.decontamination import drop_contaminated
-from restorekit.llm.near_duplicates import keep_one_of_each_group
 from restorekit.llm.queries import tokenizer_file
 from restorekit.llm.secrets import redact_secrets
 from restorekit.llm.toxicity import drop_toxic, fit_toxicity
@@ -26,9 +26,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_toxic(docs, fit_toxicity(docs, labels))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near duplicates, that with the smallest doc_id."""
-    return keep_one_of_each_group(docs)
+    return near_duplicates.keep_one_of_each_group(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", remove_toxic),
-    ("near duplicates", drop_near_duplicates),
+    ("near duplicates", keep_one_of_each_group),
     ("benchmark decontamination", remove_benchmark_passages),
     ("secrets", redact),
     ("byte-level BPE", encode),

@@ -1,6 +1,6 @@
 """Keep restore chains and scripts current from a stream of log exports.
 
-Every micro-batch is merged into the job's own copy of the fleet log, which
+Every micro-batch is added to the job's own copy of the fleet log, which
 decides what the newest version of each entry is. What changed there is folded
 into the chain table, which keeps only the backups that can still matter (see
 :func:`restorekit.operators.chain.chain_state`); when asked, the script file of
@@ -19,10 +19,9 @@ full backup that arrives days late still resets its database's chain.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -32,12 +31,12 @@ from restorekit.functions.common import ntz
 from restorekit.operators import chain as chain_ops
 from restorekit.operators import scripts as script_ops
 from restorekit.operators.entries import (DATABASE_KEY, ENTRY_KEY, STATE_COLUMNS, classify_backups, completed_from_entries,
-                                          with_database_key)
+                                          current_entries, with_database_key)
 from restorekit.schemas import COMMAND_LOG
 from restorekit.session import checkpoint_root
 from restorekit.sources.command_log import conform_command_log
 from restorekit.sources.part_table import PartTable
-from restorekit.streaming.log_ingest import MAX_FILE_AGE, log_table, merge_entries, server_part
+from restorekit.streaming.log_ingest import MAX_FILE_AGE, changed_entries, log_table, merge_entries, server_part
 
 STATE_SCHEMA = StructType(
     [f for f in COMMAND_LOG.fields if f.name in STATE_COLUMNS]
@@ -48,10 +47,6 @@ STATE_FIELDS = STATE_SCHEMA.fieldNames()
 CHAIN_SCHEMA = StructType(STATE_SCHEMA.fields + [StructField("step", IntegerType(), True)])
 
 
-#: Servers are dealt over so many parts of the chain table.
-BUCKETS = 64
-
-
 @dataclass(frozen=True)
 class ChainStreamLayout:
     """Folders of one chain-maintenance job, all under ``root``."""
@@ -75,15 +70,6 @@ class ChainStreamLayout:
         return f"{self.root}/_checkpoint"
 
 
-def _bucket() -> Column:
-    return (F.crc32(F.col("server_name").cast("binary")) % BUCKETS).cast("string")
-
-
-def _buckets_of(log_parts: Iterable[str]) -> list[str]:
-    """The buckets of the servers in these parts of the log, whose names hold the checksum."""
-    return sorted({str(int(part.split(".")[1]) % BUCKETS) for part in log_parts})
-
-
 class ChainMaintainer:
     """The per-batch work of the chain stream (used through ``foreachBatch``)."""
 
@@ -96,13 +82,15 @@ class ChainMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         _, parts = merge_entries(self.log, conform_command_log(batch), batch_id)
-        buckets = _buckets_of(parts)
-        before = self.chains.read(buckets, batch_id - 1)
-        changed = self.log.read(parts, batch_id).where(F.col("settled") == -batch_id)
+        before = self.chains.read(parts, batch_id - 1)
+        changed = changed_entries(self.log, parts, batch_id).select(*STATE_COLUMNS).persist()
         rows = chain_ops.numbered_state(self._fold(before.drop("step"), changed, batch_id))
-        self.chains.replace(rows.select(*CHAIN_SCHEMA.fieldNames(), _bucket().alias("part")), buckets, batch_id)
+        # Equal parts meet in one file, unless they are large.
+        placed = rows.select(*CHAIN_SCHEMA.fieldNames(), server_part().alias("part")).hint("rebalance", "part")
+        self.chains.replace(placed, parts, batch_id)
+        changed.unpersist()
         if self.write_scripts:
-            self._rewrite_scripts(before.where("step is not null"), self.chains.read(buckets, batch_id).where("step is not null"))
+            self._rewrite_scripts(before.where("step is not null"), self.chains.read(parts, batch_id).where("step is not null"))
 
     def _classified(self, entries: DataFrame) -> DataFrame:
         done = with_database_key(completed_from_entries(entries.select(*STATE_COLUMNS)))
@@ -115,10 +103,10 @@ class ChainMaintainer:
         # Of full and differential backups the state holds only those that bound a chain.
         lost = (before.where(F.col("backup_type").isin(FULL, DIFF)).join(changed.select(*ENTRY_KEY), ENTRY_KEY, "left_semi")
                 .join(new, [*ENTRY_KEY, "database_key", "backup_type"], "left_anti").select(*DATABASE_KEY).distinct())
-        servers = [r.server for r in lost.select(server_part().alias("server")).distinct().collect()]
+        servers = lost.select("server_name", server_part().alias("part")).distinct().collect()
         if servers:
-            parts = [p for p in self.log.folders(batch_id) if p.rsplit(".", 1)[0] in servers]
-            history = self._classified(self.log.read(parts, batch_id)).join(lost, DATABASE_KEY, "left_semi")
+            log = self.log.read({r.part for r in servers}, batch_id).where(F.col("server_name").isin([r.server_name for r in servers]))
+            history = self._classified(current_entries(log.drop("settled"), STATE_COLUMNS)).join(lost, DATABASE_KEY, "left_semi")
             rows = rows.join(lost, DATABASE_KEY, "left_anti").unionByName(history.select(*STATE_FIELDS))
         return rows
 

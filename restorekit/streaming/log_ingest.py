@@ -1,10 +1,10 @@
 """Upsert streamed log exports into the clean fleet log table.
 
-Each micro-batch keeps the latest version of every entry it carries, then
-merges those into the table parts it touches: a part holds a block of
-consecutive ids of one server, so a batch rewrites only the few blocks its
-entries fall in, however large the table is. The table switches to the merged
-parts at once (see :mod:`restorekit.sources.part_table`). A version older than
+Each micro-batch is added to the table as it is, so what is already there is not
+written again, however large the table is. Readers get the latest version of every
+entry. Servers are dealt over a fixed number of parts, and once a part consists
+of ``MAX_BATCHES`` batches, the next one merges them. The table switches to its new
+content at once (see :mod:`restorekit.sources.part_table`). A version older than
 the stored one never replaces it, no watermark drops late rows, and replaying a
 batch changes nothing.
 """
@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from restorekit.operators.entries import current_entries
+from restorekit.operators.entries import ENTRY_KEY, current_entries
 from restorekit.schemas import COMMAND_LOG
 from restorekit.sources.command_log import CSV_OPTIONS, conform_command_log, export_schema
 from restorekit.sources.part_table import PartTable
 
-ID_BLOCK_BITS = 20
+#: Servers are dealt over so many parts of a table.
+BUCKETS = 16
+#: A part of the log is merged when it consists of so many batches.
+MAX_BATCHES = 32
+#: So many keys are sent to every task rather than moving the log to them.
+FEW_KEYS = 1 << 20
 #: A hundred years: a collector that was down for weeks still delivers all its files.
 MAX_FILE_AGE = "36500d"
 #: ``settled`` is minus the number of the commit that brought the entry's version:
@@ -35,30 +40,47 @@ def log_table(spark: SparkSession, table: str) -> PartTable:
 
 
 def server_part() -> Column:
-    """The first half of a part's name: a readable form of the server's name, and its checksum."""
-    return F.concat_ws(".", F.regexp_replace("server_name", "[^A-Za-z0-9]", "_"), F.crc32(F.col("server_name").cast("binary")))
-
-
-def _part() -> Column:
-    return F.concat_ws(".", server_part(), F.shiftright("id", ID_BLOCK_BITS))
+    """The part that holds a server's rows."""
+    return (F.crc32(F.coalesce("server_name", F.lit("")).cast("binary")) % BUCKETS).cast("string")
 
 
 def read_log_table(spark: SparkSession, table: str) -> DataFrame:
-    """The fleet log table in the log's column order."""
-    return log_table(spark, table).read().select(*COMMAND_LOG.fieldNames())
+    """The fleet log table in the log's column order: the latest version of every entry."""
+    return current_entries(log_table(spark, table).read().drop("settled")).select(*COMMAND_LOG.fieldNames())
 
 
 def merge_entries(table: PartTable, batch: DataFrame, commit: int | None = None) -> tuple[int, list[str]]:
-    """Merge a batch of log rows into ``table`` by ``(server_name, id)``.
+    """Merge a batch of log rows into ``table``, whose readers see the latest version of each ``(server_name, id)``.
 
     Returns the commit's number and the parts it touched.
     """
-    parts = [r.part for r in batch.select(_part().alias("part")).distinct().collect()]
     number = table.newest() + 1 if commit is None else commit
-    stored = table.read(parts, number - 1)
-    rows = stored.unionByName(batch.select(*COMMAND_LOG.fieldNames()).withColumn("settled", F.lit(-number).cast("long")))
-    table.replace(current_entries(rows, TABLE_SCHEMA.fieldNames()).withColumn("part", _part()), parts, number)
-    return number, parts
+    before = table.folders(number - 1)
+    rows = batch.select(*COMMAND_LOG.fieldNames()).withColumns({"settled": F.lit(-number).cast("long"), "part": server_part()})
+    full = [part for part, folders in before.items() if len(folders) >= MAX_BATCHES]
+    if full:
+        stored = table.read(full, number - 1).unionByName(rows.drop("part"))
+        rows = current_entries(stored, TABLE_SCHEMA.fieldNames()).withColumn("part", server_part()).hint("rebalance", "part")
+    table.replace(rows, full, number)
+    after = table.folders(number)
+    return number, [part for part in after if after[part] != before.get(part)]
+
+
+def changed_entries(table: PartTable, parts: list[str], number: int) -> DataFrame:
+    """The entries in ``parts`` whose latest version came with commit ``number``.
+
+    Ids grow, so most entries are above all that their server had before. Only
+    the others are looked for among the stored rows.
+    """
+    rows = table.read(parts, number)
+    arrived, stored = rows.where(F.col("settled") == -number), rows.where(F.col("settled") != -number)
+    highest = stored.groupBy("server_name").agg(F.max("id").alias("highest"))
+    again = arrived.select(*ENTRY_KEY).join(highest, "server_name").where("id <= highest").select(*ENTRY_KEY).distinct().checkpoint()
+    count = again.count()
+    if count:
+        keys = F.broadcast(again) if count <= FEW_KEYS else again
+        arrived = arrived.unionByName(stored.join(keys, ENTRY_KEY, "left_semi").select(*arrived.columns))
+    return current_entries(arrived, TABLE_SCHEMA.fieldNames()).where(F.col("settled") == -number)
 
 
 def write_log_table(entries: DataFrame, table: str) -> DataFrame:
@@ -66,7 +88,7 @@ def write_log_table(entries: DataFrame, table: str) -> DataFrame:
     new = log_table(entries.sparkSession, table)
     if new.newest() >= 0:
         raise ValueError(f"{table} already holds a log table")
-    new.replace(entries.select(*COMMAND_LOG.fieldNames()).withColumns({"settled": F.lit(0).cast("long"), "part": _part()}), [])
+    new.replace(entries.select(*COMMAND_LOG.fieldNames()).withColumns({"settled": F.lit(0).cast("long"), "part": server_part()}), [])
     return read_log_table(entries.sparkSession, table)
 
 

@@ -158,6 +158,11 @@ def tail_backups(classified: DataFrame) -> DataFrame:
             .select("server_name", "id", "database_key", "database_name", "backup_type"))
 
 
+def in_state() -> Column:
+    """Whether a row with its database's bounds can still matter for a chain."""
+    return F.col("boundary_id").isNull() | (F.col("id") == F.col("full_id")) | (F.col("id") >= F.col("boundary_id"))
+
+
 def chain_state(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> DataFrame:
     """The compact state of a log: rows that can still matter for a chain.
 
@@ -171,8 +176,7 @@ def chain_state(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> DataFr
 
 
 def _state_rows(classified: DataFrame, keys: list[str]) -> DataFrame:
-    return select_with_bounds(classified, keys).where(
-        F.col("boundary_id").isNull() | (F.col("id") == F.col("full_id")) | (F.col("id") >= F.col("boundary_id")))
+    return select_with_bounds(classified, keys).where(in_state())
 
 
 def numbered_state(classified: DataFrame, keys: list[str] = DATABASE_KEY) -> DataFrame:

@@ -36,7 +36,7 @@ from restorekit.schemas import COMMAND_LOG
 from restorekit.session import checkpoint_root
 from restorekit.sources.command_log import conform_command_log
 from restorekit.sources.part_table import PartTable
-from restorekit.streaming.log_ingest import MAX_FILE_AGE, changed_entries, log_table, merge_entries, server_part
+from restorekit.streaming.log_ingest import MAX_FILE_AGE, beside, changed_entries, log_table, merge_entries, server_part
 
 STATE_SCHEMA = StructType(
     [f for f in COMMAND_LOG.fields if f.name in STATE_COLUMNS]
@@ -83,30 +83,38 @@ class ChainMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         _, parts = merge_entries(self.log, conform_command_log(batch), batch_id)
         before = self.chains.read(parts, batch_id - 1)
-        changed = changed_entries(self.log, parts, batch_id).select(*STATE_COLUMNS).persist()
-        rows = chain_ops.numbered_state(self._fold(before.drop("step"), changed, batch_id))
+        new, updated = changed_entries(self.log, parts, batch_id)
+        kept = self._fold(before.drop("step"), new.select(*STATE_COLUMNS), updated.select(*STATE_COLUMNS).checkpoint(), batch_id).persist()
+        rows = chain_ops.numbered_state(kept)
         # Equal parts meet in one file, unless they are large.
         placed = rows.select(*CHAIN_SCHEMA.fieldNames(), server_part().alias("part")).hint("rebalance", "part")
         self.chains.replace(placed, parts, batch_id)
-        changed.unpersist()
+        kept.unpersist()
         if self.write_scripts:
             self._rewrite_scripts(before.where("step is not null"), self.chains.read(parts, batch_id).where("step is not null"))
 
-    def _classified(self, entries: DataFrame) -> DataFrame:
-        done = with_database_key(completed_from_entries(entries.select(*STATE_COLUMNS)))
+    def _classified(self, done: DataFrame) -> DataFrame:
         return classify_backups(done, self.include_copy_only).select(*STATE_FIELDS)
 
-    def _fold(self, before: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
-        """The backups that can matter after ``changed`` entries took the place of their earlier versions."""
-        new = self._classified(changed)
-        rows = before.join(changed.select(*ENTRY_KEY), ENTRY_KEY, "left_anti").unionByName(new)
+    def _can_matter(self, entries: DataFrame) -> DataFrame:
+        """The backups among ``entries`` that a chain may need. The others are left out before any row is moved."""
+        done = with_database_key(completed_from_entries(entries))
+        bounds = beside(chain_ops.database_bounds(self._classified(done)).checkpoint())
+        return self._classified(done.join(bounds, DATABASE_KEY).where(chain_ops.in_state()))
+
+    def _fold(self, before: DataFrame, new: DataFrame, updated: DataFrame, batch_id: int) -> DataFrame:
+        """The backups that can matter after ``new`` entries came and ``updated`` ones took the place of their earlier versions."""
+        keys = beside(updated.select(*ENTRY_KEY))
+        rows = before.join(keys, ENTRY_KEY, "left_anti").unionByName(self._can_matter(new.unionByName(updated)))
         # Of full and differential backups the state holds only those that bound a chain.
-        lost = (before.where(F.col("backup_type").isin(FULL, DIFF)).join(changed.select(*ENTRY_KEY), ENTRY_KEY, "left_semi")
-                .join(new, [*ENTRY_KEY, "database_key", "backup_type"], "left_anti").select(*DATABASE_KEY).distinct())
+        still = self._classified(with_database_key(completed_from_entries(updated)))
+        lost = (before.where(F.col("backup_type").isin(FULL, DIFF)).join(keys, ENTRY_KEY, "left_semi")
+                .join(still, [*ENTRY_KEY, "database_key", "backup_type"], "left_anti").select(*DATABASE_KEY).distinct().checkpoint())
         servers = lost.select("server_name", server_part().alias("part")).distinct().collect()
         if servers:
             log = self.log.read({r.part for r in servers}, batch_id).where(F.col("server_name").isin([r.server_name for r in servers]))
-            history = self._classified(current_entries(log.drop("settled"), STATE_COLUMNS)).join(lost, DATABASE_KEY, "left_semi")
+            done = with_database_key(completed_from_entries(current_entries(log.drop("settled"), STATE_COLUMNS)))
+            history = self._classified(done.join(lost, DATABASE_KEY, "left_semi"))
             rows = rows.join(lost, DATABASE_KEY, "left_anti").unionByName(history.select(*STATE_FIELDS))
         return rows
 

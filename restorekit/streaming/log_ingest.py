@@ -66,21 +66,33 @@ def merge_entries(table: PartTable, batch: DataFrame, commit: int | None = None)
     return number, [part for part in after if after[part] != before.get(part)]
 
 
-def changed_entries(table: PartTable, parts: list[str], number: int) -> DataFrame:
-    """The entries in ``parts`` whose latest version came with commit ``number``.
+def beside(keys: DataFrame) -> DataFrame:
+    """``keys``, which are stored, to join with: unless they are many, they are sent to every task and the other rows stay where they are."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
 
-    Ids grow, so most entries are above all that their server had before. Only
-    the others are looked for among the stored rows.
+
+def changed_entries(table: PartTable, parts: list[str], number: int) -> tuple[DataFrame, DataFrame]:
+    """The entries in ``parts`` whose latest version came with commit ``number``: new ones, and those that had other versions.
+
+    Ids grow, so most entries are above all that their server had before, and
+    most arrive once. Those are new and are taken as they are. The others are
+    compared by their export times, and whole rows only where these are equal.
     """
     rows = table.read(parts, number)
     arrived, stored = rows.where(F.col("settled") == -number), rows.where(F.col("settled") != -number)
     highest = stored.groupBy("server_name").agg(F.max("id").alias("highest"))
-    again = arrived.select(*ENTRY_KEY).join(highest, "server_name").where("id <= highest").select(*ENTRY_KEY).distinct().checkpoint()
-    count = again.count()
-    if count:
-        keys = F.broadcast(again) if count <= FEW_KEYS else again
-        arrived = arrived.unionByName(stored.join(keys, ENTRY_KEY, "left_semi").select(*arrived.columns))
-    return current_entries(arrived, TABLE_SCHEMA.fieldNames()).where(F.col("settled") == -number)
+    again = beside(arrived.groupBy(*ENTRY_KEY).agg(F.count(F.lit(1)).alias("rows"), F.max("exported_at").alias("arrived_at"))
+                   .join(highest, "server_name", "left").where("rows > 1 or id <= highest").select(*ENTRY_KEY, "arrived_at").checkpoint())
+    new = arrived.where("server_name is not null and id is not null").join(again, ENTRY_KEY, "left_anti")
+
+    before = stored.join(again, ENTRY_KEY, "left_semi").groupBy(*ENTRY_KEY).agg(F.max("exported_at").alias("stored_at"))
+    later = (again.join(before, ENTRY_KEY, "left").where("arrived_at <=> stored_at or stored_at is null or arrived_at > stored_at")
+             .select(*ENTRY_KEY, F.expr("arrived_at <=> stored_at").alias("equal")).checkpoint())
+    versions = arrived.join(beside(later), ENTRY_KEY, "left_semi").unionByName(arrived.where("server_name is null or id is null"))
+    equal = later.where("equal")
+    if not equal.isEmpty():
+        versions = versions.unionByName(stored.join(beside(equal), ENTRY_KEY, "left_semi"))
+    return new, current_entries(versions, TABLE_SCHEMA.fieldNames()).where(F.col("settled") == -number)
 
 
 def write_log_table(entries: DataFrame, table: str) -> DataFrame:

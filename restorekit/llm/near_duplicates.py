@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restorekit.session import checkpoint_root
+from restorekit.session import checkpoint_root, lean_steps
 
 WORDS = 5
 RANGES = 64
@@ -40,6 +40,10 @@ SKETCH = 128
 ESTIMATE_MARGIN = 0.25
 #: Shingles in a block of documents that one task compares with another block: 2 MB.
 BLOCK_VALUES = 1 << 18
+#: A row can hold two such blocks, so Python gets few rows at once.
+BATCH = "4m"
+#: Links that one task reads, if there are so many: small graphs would else fill the disk with tiny shuffle files.
+TASK_LINKS = 1 << 16
 
 #: Odd numbers that give each word of a shingle its own weight.
 _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -194,7 +198,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         # All larger neighbours of an id move to its smallest neighbour.
-        both = edges.union(edges.select("b", "a"))
+        turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        both = edges.select(F.explode(F.array(F.struct("a", "b"), turned)).alias("edge")).select("edge.*")
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # The smaller neighbours of an id, and the id itself, move to the smallest of them.
@@ -204,7 +209,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
-        before = now
+        before, edges = now, edges.coalesce(1 + now[0] // TASK_LINKS)
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:
@@ -215,8 +220,9 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     while True:
         above = parents.select(F.col("doc_id").alias("component"), F.col("component").alias("higher"))
         moved = parents.join(above, "component", "left").checkpoint()
-        parents = moved.select("doc_id", F.coalesce("higher", "component").alias("component"))
-        if moved.where("higher is not null").isEmpty():
+        rows, higher = moved.agg(F.count("*"), F.count("higher")).first()
+        parents = moved.select("doc_id", F.coalesce("higher", "component").alias("component")).coalesce(1 + rows // TASK_LINKS)
+        if not higher:
             return parents
 
 
@@ -247,41 +253,45 @@ def _blocks(shared: DataFrame) -> DataFrame:
         "doc_id", "n", "component", F.xxhash64("home", "inside", part).alias("block")).checkpoint()
 
 
-def block_links(ids: tuple, components: tuple, values: tuple, percent: int) -> list[tuple[int, int]]:
-    """Links between two blocks' documents of different components, one for each document and component.
+def block_links(components: tuple, values: tuple, percent: int) -> list[tuple[int, int]]:
+    """Which components have similar documents in two blocks: each one with the smallest that such documents join it to.
 
     Each argument holds a sequence for either block. The second block's sets
     are turned into inverted lists, which count what every document of the
-    first shares with all of them at once.
+    first shares with all of them at once. Among copies of a text all pairs are
+    similar, but the result has fewer rows than there are components.
     """
     sizes = np.array([len(v) for v in values[1]])
     held, owners = np.concatenate(values[1]), np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort(held)
     held, owners = held[order], owners[order]
-    links = []
-    for one, component, own in zip(ids[0], components[0], values[0], strict=True):
+    names, places = np.unique(np.concatenate(components), return_inverse=True)
+    joined, first_block, second_block = np.arange(len(names)), places[:len(values[0])], places[len(values[0]):]
+    for place, own in zip(first_block, values[0], strict=True):
         first = np.searchsorted(held, own, "left")
         counts = np.searchsorted(held, own, "right") - first
-        places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        shared = np.bincount(owners[places], minlength=len(sizes))
-        linked = np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (components[1] != component))
-        links += [(one, ids[1][linked[i]]) for i in np.unique(components[1][linked], return_index=True)[1]]
-    return links
+        found = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(owners[found], minlength=len(sizes))
+        similar = 100 * shared >= percent * (len(own) + sizes - shared)
+        joined[np.isin(joined, joined[second_block[similar]])] = joined[place]
+    _, first, group = np.unique(joined, return_index=True, return_inverse=True)
+    smallest = names[first[group]]
+    return [*zip(names[names != smallest], smallest[names != smallest], strict=True)]
 
 
 def _linked_blocks(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the documents of each pair of blocks (block_a, block_b)."""
+    """Links (a, b) between the components of each pair of blocks (block_a, block_b)."""
     wanted = pairs.select(F.explode(F.array("block_a", "block_b")).alias("block")).distinct()
     members = (blocks.join(wanted, "block").join(sets, "doc_id").groupBy("block")
-               .agg(F.collect_list(F.struct("doc_id", "component", "values")).alias("members")))
+               .agg(F.collect_list(F.struct("component", "values")).alias("members")))
     sides = [members.select(F.col("block").alias(f"block_{x}"), *(F.col(f"members.{c}").alias(f"{c}_{x}")
-                                                                  for c in ("doc_id", "component", "values"))) for x in "ab"]
+                                                                  for c in ("component", "values"))) for x in "ab"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 values = tuple([np.frombuffer(v, np.uint64) for v in side] for side in (row.values_a, row.values_b))
-                links = block_links((row.doc_id_a, row.doc_id_b), (row.component_a, row.component_b), values, percent)
+                links = block_links((row.component_a, row.component_b), values, percent)
                 yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return (pairs.join(sides[0], "block_a").join(sides[1], "block_b").drop("block_a", "block_b")
@@ -289,7 +299,7 @@ def _linked_blocks(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, percent
 
 
 def _crossing_links(lists: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that share a list but not a component; at least one for any two components with links.
+    """Links that join all components whose documents share a list and are similar.
 
     Blocks of documents meet instead of pairs, and a block within one component
     never meets another of it. So neither a list full of copies nor one full of
@@ -315,18 +325,8 @@ def _crossing_links(lists: DataFrame, components: DataFrame, sets: DataFrame, pe
         _linked_blocks(pairs.where(~both_lone).select("block_a", "block_b"), blocks, sets, percent)).checkpoint()
 
 
-def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """The group of near duplicates that every row of ``documents`` (doc_id, text) belongs to.
-
-    Two documents are linked if the shingles that both have are at least
-    ``percent`` in a hundred of those that either has; a group is what links
-    connect. Documents without words (null, empty or blank texts) are linked
-    with nothing. Rows that share a doc_id count as linked. An empty table
-    gives no rows, and other columns are ignored.
-
-    Returns doc_id, n_shingles and component_id, the smallest doc_id of the group.
-    """
-    checkpoint_root(documents.sparkSession)
+def _connected_classes(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents' summaries, the classes of equal sets among them, and the component of every class that has links."""
     summaries = _summaries(documents, percent).checkpoint()
 
     # Equal sets are linked at once, and one document stands for each.
@@ -348,7 +348,23 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     more = _crossing_links(lists, components, sets, percent)
     if not more.isEmpty():
         components = connected_components(more.union(components.select(F.col("component"), F.col("doc_id"))))
+    return summaries, classes, components
+
 
+def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """The group of near duplicates that every row of ``documents`` (doc_id, text) belongs to.
+
+    Two documents are linked if the shingles that both have are at least
+    ``percent`` in a hundred of those that either has; a group is what links
+    connect. Documents without words (null, empty or blank texts) are linked
+    with nothing. Rows that share a doc_id count as linked. An empty table
+    gives no rows, and other columns are ignored.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id of the group.
+    """
+    checkpoint_root(documents.sparkSession)
+    with lean_steps(documents.sparkSession, BATCH):
+        summaries, classes, components = _connected_classes(documents, percent)
     groups = (classes.select("digest", "doc_id").join(components, "doc_id", "left")
               .select("digest", F.coalesce("component", "doc_id").alias("component")))
     return summaries.join(groups, "digest", "left").select(

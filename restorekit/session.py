@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def lean_steps(spark: SparkSession, batch: str) -> Iterator[None]:
+    """For work in many steps, each of which keeps its result by a checkpoint.
+
+    What runs in here hands rows to Python in batches of about ``batch`` bytes
+    (such as ``4m``), or of one larger row, as Spark and Python each hold a whole
+    batch in every task. A step's shuffle files go when it ends, not when the
+    driver happens to collect its garbage. Plans that are run later go by the
+    session's own settings.
+    """
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": batch, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

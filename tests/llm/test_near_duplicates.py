@@ -2,10 +2,12 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from restorekit.llm.near_duplicates import (COMMON, _keyed, _summaries, connected_components, keep_one_of_each_group, list_keys,
-                                            near_duplicates)
+from restorekit.llm import near_duplicates as module
+from restorekit.llm.near_duplicates import (COMMON, _keyed, _summaries, block_links, connected_components, keep_one_of_each_group,
+                                            list_keys, near_duplicates)
 
 
 def _shingles(text):
@@ -116,3 +118,30 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.row_id for r in kept.collect()) == [2, 5, 6, 7, 8]
     assert keep_one_of_each_group(docs.limit(0)).collect() == []
+
+
+def test_large_rows_reach_python_a_few_at_a_time(spark, monkeypatch):
+    large = spark.range(0, 40, numPartitions=1).select(F.expr("repeat('x', 1000000)").alias("text"))
+
+    def largest_batch():
+        counts = large.mapInPandas(lambda batches: (pd.DataFrame({"rows": [len(b)]}) for b in batches), "rows long")
+        return max(r.rows for r in counts.collect())
+
+    outside, seen, crossing_links = largest_batch(), [], module._crossing_links
+
+    def measured(*args):
+        seen.append(largest_batch())
+        return crossing_links(*args)
+
+    monkeypatch.setattr(module, "_crossing_links", measured)
+    near_duplicates(spark.createDataFrame([(1, "one"), (2, "one")], "doc_id long, text string"))
+    assert seen and max(seen) <= 5 < outside == largest_batch()
+
+
+def test_copies_in_two_blocks_are_joined_by_few_links():
+    near = [np.r_[np.arange(100), 1000 + i].astype(np.uint64) for i in range(60)]
+    apart = [np.arange(5000, 5100).astype(np.uint64)]
+    links = block_links((range(30), range(30, 61)), (near[:30], near[30:] + apart), 75)
+    assert links == [(i, 0) for i in range(1, 60)]
+    # A block that meets itself, with two documents that are one component already.
+    assert block_links(([7, 7, 5, 3],) * 2, (near[:3] + apart,) * 2, 75) == [(7, 5)]

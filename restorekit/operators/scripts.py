@@ -13,7 +13,15 @@ only concatenates the finished blocks of its databases.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restorekit.functions.backup import file_char, recovery_statement, restore_command
@@ -24,6 +32,10 @@ HEADER_LINES = 5
 # Lines a database adds besides its statements: two blanks, the separator
 # and the recovery statement.
 DATABASE_EXTRA_LINES = 4
+#: Name of a server's script in its folder.
+SCRIPT_FILE = "script.txt"
+# Characters that Spark encodes in the names of partition folders.
+_ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def restore_commands(chain: DataFrame) -> DataFrame:
@@ -150,19 +162,73 @@ def database_scripts(commands: DataFrame) -> DataFrame:
                                       recovery_statement("last_name")).alias("script"))
 
 
+def _mounted(spark: SparkSession, target: str) -> str | None:
+    """``target`` as a path that tasks can open, or None if it lies in a store that only Spark reads."""
+    scheme, colon, path = target.partition(":")
+    if not colon or "/" in scheme:
+        home = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+        return os.path.abspath(target) if home.startswith("file:") else None
+    return "/" + path.lstrip("/") if scheme == "file" else None
+
+
+def _folder_name(name: str, value: str) -> str:
+    """The folder of a partition as Spark names it, so that its readers find the value again."""
+    return f"{name}={_ENCODED.sub(lambda c: f'%{ord(c[0]):02X}', value) or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def _write_files(root: str, folders: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the script of each server, whose lines follow one another, and switch to it at once.
+
+    Returns the servers whose folder holds other files; nothing is written for them.
+    """
+    rows = (row for batch in batches for row in zip(*[batch[name].to_pylist() for name in [*folders, "line"]], strict=True))
+    for values, script in groupby(rows, lambda row: row[:-1]):
+        folder = "/".join([root, *map(_folder_name, folders, values)])
+        os.makedirs(folder, exist_ok=True)
+        with os.scandir(folder) as entries:
+            others = any(e.name != SCRIPT_FILE and e.name[0] not in "._" and e.is_file() for e in entries)
+        if others:
+            yield pa.record_batch({"server_name": pa.array([values[0]], pa.string())})
+            continue
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        try:
+            with open(unfinished, "x", encoding="utf-8", newline="") as file:
+                file.writelines(f"{row[-1] or ''}{CRLF}" for row in script)
+            os.replace(unfinished, f"{folder}/{SCRIPT_FILE}")
+        except BaseException:
+            if os.path.exists(unfinished):
+                os.remove(unfinished)
+            raise
+
+
 def write_scripts(lines: DataFrame, target: str, run: str | None = None) -> None:
     """Write one text file per server, and per ``run`` if one is named, from the rows of :func:`script_lines`.
 
     Files land in ``<target>/server_name=<s>/run=<run>/``; every line ends with
     CR LF.  Lines are sorted and written one by one, so no script has to fit in
     memory.  Other servers' files and earlier runs are kept, and rewriting a run
-    replaces only that run's files (dynamic partition overwrite).
+    replaces only that run's files.
+
+    In a mounted folder the tasks themselves put each file in its place, and a
+    reader sees the old script or the new one.  Elsewhere, and where a server's
+    folder holds files of another name, Spark replaces the folder (dynamic
+    partition overwrite), which its driver does for one server after another.
     """
+    spark = lines.sparkSession
     # A column that cannot be NULL is written in the order given here, without another sort.
     folders = {"server_name": F.coalesce("server_name", F.lit(""))} | ({"run": F.lit(run)} if run is not None else {})
-    (lines.select(*[column.alias(name) for name, column in folders.items()], "line_no", "line")
-     .repartition("server_name").sortWithinPartitions(*folders, "line_no").select(*folders, "line")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", CRLF)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.repartition("server_name").sortWithinPartitions(*folders, "line_no").select(*folders, "line")
+
+    rows = lines.select(*[column.alias(name) for name, column in folders.items()], "line_no", "line")
+    root = _mounted(spark, target)
+    if root is not None:
+        left = placed(rows).mapInArrow(partial(_write_files, root, list(folders)), "server_name string").collect()
+        if not left:
+            return
+        rows = rows.join(F.broadcast(spark.createDataFrame(left, "server_name string")), "server_name", "left_semi")
+    (placed(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", CRLF)
      .partitionBy(*folders).text(target))
 
 

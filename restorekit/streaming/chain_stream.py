@@ -70,6 +70,26 @@ class ChainStreamLayout:
         return f"{self.root}/_checkpoint"
 
 
+def changed_servers(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The servers whose restore statements differ between two states of their chains.
+
+    Where a database has more or fewer statements than before, its server is
+    among them. Statements are made and compared only for the other servers.
+    """
+
+    def differing(old: DataFrame, new: DataFrame, *lines: str) -> DataFrame:
+        signed = [rows.select(*lines, F.lit(sign).alias("sign")) for rows, sign in ((old, -1), (new, 1))]
+        return (signed[0].unionAll(signed[1]).groupBy(*lines).agg(F.sum("sign").alias("more"))
+                .where("more <> 0").select("server_name").distinct())
+
+    def statements(chains: DataFrame) -> DataFrame:
+        rest = chains.join(beside(resized), "server_name", "left_anti")
+        return script_ops.restore_commands(rest).withColumn("digest", F.sha2("restore_command", 256))
+
+    resized = differing(before, after, *DATABASE_KEY).checkpoint()
+    return resized.unionAll(differing(statements(before), statements(after), *DATABASE_KEY, "step", "database_name", "digest"))
+
+
 class ChainMaintainer:
     """The per-batch work of the chain stream (used through ``foreachBatch``)."""
 
@@ -120,14 +140,7 @@ class ChainMaintainer:
 
     def _rewrite_scripts(self, before: DataFrame, after: DataFrame) -> None:
         """Write the script of every server whose statements differ between two states of its chains."""
-
-        def statements(chains: DataFrame, sign: int) -> DataFrame:
-            return script_ops.restore_commands(chains).select(
-                *DATABASE_KEY, "step", "database_name", F.sha2("restore_command", 256).alias("digest"), F.lit(sign).alias("sign"))
-
-        lines = [*DATABASE_KEY, "step", "database_name", "digest"]
-        servers = (statements(before, -1).union(statements(after, 1)).groupBy(*lines).agg(F.sum("sign").alias("more"))
-                   .where("more <> 0").select("server_name").distinct().checkpoint())
+        servers = changed_servers(before, after).checkpoint()
         if servers.isEmpty():
             return
         known = self.servers if self.servers is not None else servers.withColumn("service_name", F.lit(None).cast("string"))

@@ -143,6 +143,26 @@ def test_write_and_read_back(spark, tmp_path):
     assert "".join(p.read_bytes().decode() for p in raw.glob("*.txt")) == expected["srv0"] + "\r\n"
 
 
+def test_a_script_keeps_its_place_when_it_is_written_again(spark, tmp_path):
+    # Made-up server names with characters that folder names cannot hold as they are.
+    names, target = ["srv0", "srv\\INST", "a:b=c%41 é", ""], f"file:{tmp_path}/scripts"
+    place = lambda: sorted(str(p.relative_to(tmp_path)) for p in (tmp_path / "scripts").rglob("*") if p.is_file())
+    for text in ("first", "second"):
+        scripts.write_scripts(spark.createDataFrame([(n, i, f"{text} {i}") for n in names for i in (2, 1)], "server_name string, line_no int, line string"), target)
+        assert len(place()) == len(names) and all(p.endswith("/script.txt") for p in place())
+        back = {r.server_name: r.script for r in scripts.read_scripts(spark, target, runs=False).collect()}
+        assert back == {n or None: f"{text} 1\r\n{text} 2" for n in names}
+
+
+def test_files_of_another_name_are_replaced_too(spark, tmp_path):
+    old = spark.createDataFrame([("srv0", "old"), ("srv1", "old")], "server_name string, line string")
+    old.write.option("lineSep", "\r\n").partitionBy("server_name").text(str(tmp_path / "scripts"))
+    new = spark.createDataFrame([("srv0", 1, "new"), ("srv2", 1, "new")], "server_name string, line_no int, line string")
+    scripts.write_scripts(new, str(tmp_path / "scripts"))
+    back = sorted(tuple(r) for r in scripts.read_scripts(spark, str(tmp_path / "scripts"), runs=False).collect())
+    assert back == [("srv0", "new"), ("srv1", "old"), ("srv2", "new")]
+
+
 def test_long_scripts_keep_their_line_order(spark, tmp_path):
     # Lines of made-up text, delivered in a mixed order.
     lines = spark.range(30_000).selectExpr("if(id % 3 = 0, 'a', 'b') as server_name", "cast((id * 7919) % 30000 as int) as line_no",
